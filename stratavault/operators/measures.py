@@ -47,3 +47,13 @@ def first_by(df: DataFrame, by: list[str], order: list[Column], carry: list[str]
 
 def session_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once (from the left side)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

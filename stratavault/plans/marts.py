@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratavault.functions.text import short_name
 from stratavault.operators import current as cur
-from stratavault.operators.measures import bounded, first_by, idle_hours, pct_gap, round_half_away
+from stratavault.operators.measures import bounded, first_by, idle_hours, join_null_safe, pct_gap, round_half_away
 from stratavault.plans.business import (EQUIPMENT_CONTEXT, JOURNAL_CONTEXT, WORK_CONTEXT, active_equipment,
                                         active_works, current_valid_journals)
 
@@ -202,7 +202,7 @@ def unit_idle(rows: DataFrame, settings: DowntimeSettings = DowntimeSettings())
 def shift_idle_hours(vault, sites: DataFrame, settings: DowntimeSettings = DowntimeSettings()) -> DataFrame:
     rows = unit_day_rows(vault, sites, settings)
     per_site = rows.groupBy("site_id", "bk_equipment", "day", "shift").agg(F.sum("hours").alias("site_hours"))
-    out = per_site.join(unit_idle(rows, settings), ["bk_equipment", "day", "shift"])
+    out = join_null_safe(per_site, unit_idle(rows, settings), ["bk_equipment", "day", "shift"])
     return out.select("site_id", "bk_equipment", "day", "shift", "site_hours", "unit_hours", "idle_hours")
 
 
@@ -223,8 +223,8 @@ def mart_downtime(vault, sites: DataFrame, settings: DowntimeSettings = Downtime
         rows, unit_keys,
         [F.col("unique_code").isNull(), F.col("unique_code"), F.col("hk_work"), F.col("hk_link_work_equipment")],
         ["site_name", "resource_name", "resource_code"])
-    charged = charged.join(unit_idle(rows, settings).select("bk_equipment", "day", "shift", "idle_hours"),
-                           ["bk_equipment", "day", "shift"])
+    charged = join_null_safe(charged, unit_idle(rows, settings).select("bk_equipment", "day", "shift", "idle_hours"),
+                             ["bk_equipment", "day", "shift"])
     ts = F.greatest("__eq_ts", "loaded_at")
     contributions = rows.select(*group, F.col("hours").cast("decimal(30,6)").alias("hours"),
                                 F.lit(0).cast("decimal(30,6)").alias("idle"),
@@ -250,7 +250,7 @@ def unit_utilization_monthly(vault, sites: DataFrame, settings: DowntimeSettings
         F.count(F.when(F.col("unit_hours") > settings.shift_hours, 1)).alias("overtime_shifts"))
     site_count = (rows.select("bk_equipment", month.alias("month"), "site_id").distinct()
                   .groupBy("bk_equipment", "month").agg(F.count("site_id").alias("sites")))
-    return per_unit.join(site_count, ["bk_equipment", "month"], "left").select(
+    return join_null_safe(per_unit, site_count, ["bk_equipment", "month"], "left").select(
         "bk_equipment", "month", "shifts", "worked_hours", "idle_hours", "overtime_shifts",
         F.coalesce("sites", F.lit(0)).cast("long").alias("sites"))
 
