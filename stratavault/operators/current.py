@@ -1,15 +1,22 @@
 """Current state of vault tables: latest versions, latest blocks, open periods, point-in-time views.
 
-"Latest" is chosen by aggregation (``max_by`` over an ordering struct), which Spark combines map-side, so a key
-with many versions never gathers all of them in one task.
+"Latest" is ``row_number() == 1`` over the key: Spark plans it as a ``WindowGroupLimit`` before and after the
+shuffle, so each map task forwards at most one row per key and a key with very many versions is cut down before
+it reaches a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def top_one(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """The first row per key by ``order`` (a per-key limit of one, applied map-side and after the shuffle)."""
+    rn = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("__rn", rn).where(F.col("__rn") == 1).drop("__rn")
+
+
 def latest(sat: DataFrame, key: str, hdiff: str, where: Column | None = None) -> DataFrame:
     """One row per key: the version with the greatest load time, ties broken by the greater hashdiff.
 
@@ -17,9 +24,7 @@ def latest(sat: DataFrame, key: str, hdiff: str, where: Column | None = None) ->
     last passing one.
     """
     rows = sat if where is None else sat.where(where)
-    cols = sat.columns
-    best = F.max_by(F.struct(*cols), F.struct("loadts", hdiff)).alias("__best")
-    return rows.groupBy(key).agg(best).select(*[F.col(f"__best.{c}") for c in cols])
+    return top_one(rows, key, [F.col("loadts").desc(), F.col(hdiff).desc()])
 
 
 def as_of(sat: DataFrame, key: str, hdiff: str, moment) -> DataFrame:
@@ -39,7 +44,5 @@ def active_links(esat: DataFrame, link: str) -> DataFrame:
     Per link the row with the greatest load time wins; among those a closed row beats an open one, then the
     greater end date. Effectivity tables may hold superseded open rows, which this ordering skips.
     """
-    cols = esat.columns
-    order = F.struct(F.col("loadts"), F.col("end_date").isNotNull(), F.col("end_date"))
-    best = esat.groupBy(link).agg(F.max_by(F.struct(*cols), order).alias("__b")).select("__b.*")
-    return best.where(F.col("end_date").isNull())
+    order = [F.col("loadts").desc(), F.col("end_date").isNotNull().desc(), F.col("end_date").desc()]
+    return top_one(esat, link, order).where(F.col("end_date").isNull())

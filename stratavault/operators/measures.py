@@ -32,10 +32,15 @@ def idle_hours(unit_hours: Column, capacity: float | int) -> Column:
     return F.when(unit_hours.isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), cap - unit_hours))
 
 
-def bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a lookup only when it is proven small (counted); otherwise leave the join to the planner."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def bounded(df: DataFrame) -> DataFrame:
+    """A lookup side for a join, broadcast only behind a size check.
+
+    No hint is forced: the planner broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-checks the measured size at run time
+    (``spark.sql.adaptive.autoBroadcastJoinThreshold``); a side that outgrows the limit falls back to a
+    sort-merge join instead of being shipped to every executor.
+    """
+    return df
 
 
 def first_by(df: DataFrame, by: list[str], order: list[Column], carry: list[str], alias: str = "__first") -> DataFrame:

@@ -49,7 +49,7 @@ def restrict_to_works(vault: Vault, works: DataFrame) -> Vault:
     """The vault tables a work-keyed mart reads, limited to the given works (and their journals and links)."""
     links_jw = vault["link_journal_work"].join(works, "hk_work", "left_semi")
     journals = links_jw.select("hk_journal").distinct()
-    tables = dict(vault.tables)
+    tables = vault.tables.copy()
     tables["link_journal_work"] = links_jw
     tables["sat_work"] = vault["sat_work"].join(works, "hk_work", "left_semi")
     tables["sat_journal"] = vault["sat_journal"].join(journals, "hk_journal", "left_semi")
@@ -75,7 +75,7 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
     mark = mart_mark(stored)
     if name == "mart_journal":
         scope = _after(vault["sat_journal"], mark).select("hk_journal").distinct()
-        tables = dict(vault.tables)
+        tables = vault.tables.copy()
         tables["sat_journal"] = vault["sat_journal"].join(scope, "hk_journal", "left_semi")
         recomputed = M.mart_journal(Vault(tables), sites)
     elif name in ("mart_workload", "mart_norm_workload"):

@@ -56,11 +56,25 @@ def load_table(spec: TableSpec, staged: dict[str, DataFrame], stored: DataFrame
         spec.key, spec.drive, spec.depend, "loadts", "start_date", "end_date")
 
 
+class _LazyTables(dict):
+    """Table name -> DataFrame, where a value may be a zero-argument builder run on first access."""
+
+    def __getitem__(self, name):
+        value = super().__getitem__(name)
+        if callable(value):
+            value = value()
+            super().__setitem__(name, value)
+        return value
+
+    def copy(self):
+        return _LazyTables({k: super(_LazyTables, self).__getitem__(k) for k in self.keys()})
+
+
 class Vault:
-    """Vault tables by name; each is a DataFrame (computed lazily from staged feeds, or read from storage)."""
+    """Vault tables by name; each is a DataFrame computed from staged feeds on first use, or read from storage."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
-        self.tables = dict(tables)
+    def __init__(self, tables):
+        self.tables = _LazyTables(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -70,9 +84,10 @@ class Vault:
 
     @classmethod
     def from_staged(cls, staged: dict[str, DataFrame], mapping: Mapping, config: HashConfig = DEFAULT) -> "Vault":
-        """The vault an initial load would write, as lazy DataFrames."""
-        return cls({spec.name: load_table(spec, staged, None, config) for spec in mapping.tables.values()
-                    if set(spec.feeds) & set(staged)})
+        """The vault an initial load would write, as DataFrames planned on first access."""
+        def builder(spec):
+            return lambda: load_table(spec, staged, None, config)
+        return cls({spec.name: builder(spec) for spec in mapping.tables.values() if set(spec.feeds) & set(staged)})
 
     @classmethod
     def from_feeds(cls, feeds: dict[str, DataFrame], mapping: Mapping, config: HashConfig = DEFAULT) -> "Vault":
