@@ -85,4 +85,45 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], store: Table
 
 def build_and_publish_marts(spark: SparkSession, vault: Vault, sites: DataFrame, rates: DataFrame,
                             store: TableStore, checked_at=None, strict_keys: bool = False) -> DataFrame:
-    return publish_marts(spark, build_marts(vault, sites, rates), store, checked_at, strict_keys)
+    report = publish_marts(spark, build_marts(vault, sites, rates), store, checked_at, strict_keys)
+    save_lookup_fingerprints(spark, store, {"sites": sites, "norm_rates": rates})
+    return report
+
+
+def save_lookup_fingerprints(spark: SparkSession, store: TableStore, lookups: dict[str, DataFrame]) -> None:
+    """Remember the lookups a mart build used, so a later refresh can tell whether they changed."""
+    from stratavault.plans.refresh import lookup_fingerprint
+    rows = [(name, *[str(v) for v in lookup_fingerprint(df)]) for name, df in lookups.items()]
+    store.write_version("lookup_fingerprints", spark.createDataFrame(
+        rows, "lookup string, n string, s1 string, s2 string, s3 string"))
+
+
+def lookups_changed(store: TableStore, lookups: dict[str, DataFrame]) -> bool:
+    from stratavault.plans.refresh import lookup_fingerprint
+    saved = store.read_version("lookup_fingerprints")
+    if saved is None:
+        return True
+    before = {r["lookup"]: (r["n"], r["s1"], r["s2"], r["s3"]) for r in saved.collect()}
+    return any(before.get(name) != tuple(str(v) for v in lookup_fingerprint(df)) for name, df in lookups.items())
+
+
+def refresh_marts(spark: SparkSession, store: TableStore, vault: Vault, sites: DataFrame, rates: DataFrame,
+                  names=tuple(MART_KEYS)) -> dict[str, DataFrame]:
+    """Refresh stored marts from the current vault: changed scope only, or a rebuild when a lookup changed.
+
+    Each refreshed mart is written as a new version and readers are switched to it; the freshness view is
+    published again over the new versions.
+    """
+    from stratavault.plans.refresh import refresh_mart
+    lookups = {"sites": sites, "norm_rates": rates}
+    rebuild = lookups_changed(store, lookups)
+    out = {}
+    for name in names:
+        new = refresh_mart(name, store.read_version(name), vault, sites, rates, lookups_changed=rebuild)
+        target = store.write_version(name, new, partition_by=("day",) if name == "mart_downtime" else ())
+        out[name] = spark.read.parquet(target).select(*new.columns)
+        out[name].createOrReplaceTempView(name)
+    save_lookup_fingerprints(spark, store, lookups)
+    freshness({n: store.read_version(n) for n in MART_KEYS if store.current_version(n)}).createOrReplaceTempView(
+        "freshness_report")
+    return out
