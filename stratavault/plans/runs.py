@@ -14,13 +14,32 @@ from stratavault.sources.landing import quarantined
 from stratavault.sources.tables import TableStore, new_run_id
 
 
+def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dict[str, object]:
+    """Run ``(name, kind, fn)`` tasks as concurrent Spark jobs, effectivity satellites after all other kinds.
+
+    Loads of different tables are independent, so they share the cluster instead of queueing; the second phase
+    keeps links written before the effectivity satellites that describe them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    results = {}
+    for phase in (lambda k: k != "esat", lambda k: k == "esat"):
+        batch = [(n, fn) for n, k, fn in tasks if phase(k)]
+        if not batch:
+            continue
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(batch)))) as pool:
+            futures = {n: pool.submit(fn) for n, fn in batch}
+            for n, fut in futures.items():
+                results[n] = fut.result()
+    return results
+
+
 class DuplicateKeys(ValueError):
     """A mart or merge delta holds the same key twice."""
 
 
 def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mapping, store: TableStore,
                run_id: str | None = None, kinds=None, feed_names=None, tables=None,
-               config: HashConfig = DEFAULT) -> DataFrame:
+               config: HashConfig = DEFAULT, threads: int = 4) -> DataFrame:
     """Append to every selected vault table what the offered landing rows add, and report ``appended`` per table.
 
     Each selected feed is staged once. A missing or empty table gets an initial load; otherwise each loader applies
@@ -34,14 +53,15 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     staged = stage_all({f: feeds[f] for f in selected}, mapping, config)
     bad = quarantined({f: feeds[f] for f in selected})
     store.append("quarantine", bad, run_id, sort_by=("feed", "id"))
-    counts = []
-    for spec in mapping.tables_of(kinds, selected):
-        if tables is not None and spec.name not in tables:
-            continue
-        stored = store.read_or_none(spec.name, before_run=run_id)
-        delta = load_table(spec, staged, stored, config)
-        counts.append((spec.name, store.append(spec.name, delta, run_id)))
-    return spark.createDataFrame(counts, "table_name string, appended long")
+    def task(spec):
+        def run():
+            stored = store.read_or_none(spec.name, before_run=run_id)
+            return store.append(spec.name, load_table(spec, staged, stored, config), run_id)
+        return run
+
+    specs = [s for s in mapping.tables_of(kinds, selected) if tables is None or s.name in tables]
+    done = run_in_phases([(s.name, s.kind, task(s)) for s in specs], threads)
+    return spark.createDataFrame([(s.name, done[s.name]) for s in specs], "table_name string, appended long")
 
 
 def read_vault(store: TableStore, mapping: Mapping) -> Vault:

@@ -79,8 +79,9 @@ class TableStore:
             return None
         return self.read(name, before_run)
 
-    def append(self, name: str, rows: DataFrame, run_id: str, sort_by: tuple[str, ...] = ("loadts",)) -> int:
-        """Write ``rows`` as run ``run_id`` of table ``name`` and return how many were written.
+    def append(self, name: str, rows: DataFrame, run_id: str, sort_by: tuple[str, ...] = ("loadts",),
+               count: bool = True) -> int | None:
+        """Write ``rows`` as run ``run_id`` of table ``name`` and return how many were written (if ``count``).
 
         The run's folder is overwritten, so retrying a failed run cannot append twice. Rows are sorted within files
         by load time so that high-water-mark filters skip row groups.
@@ -89,7 +90,7 @@ class TableStore:
         sort_cols = [c for c in sort_by if c in rows.columns]
         out = rows.sortWithinPartitions(*sort_cols) if sort_cols else rows
         out.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target).count()
+        return self.spark.read.parquet(target).count() if count else None
 
     def write_version(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a new version folder of ``name`` and point the table at it; returns the folder."""
