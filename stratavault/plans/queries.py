@@ -360,14 +360,21 @@ def vault_from_mapping(spark: SparkSession, data_dir: str, mapping=None, kinds=(
     """Load the tables a mapping declares, limited to some kinds and feeds.
 
     By default the hubs and links fed by the work and equipment feeds are loaded (the work hub from those two
-    feeds only). Returns ``table_name, row_count`` with the distinct hash keys written per table.
+    feeds only). A link is loaded only when all its parent hubs are loaded in the same run. Returns
+    ``table_name, row_count`` with the distinct hash keys written per table.
     """
     from stratavault.plans.runs import load_vault
     from stratavault.session import new_work_dir
     from stratavault.sources.tables import TableStore
+    from stratavault.plans.mapping import hub_hk
     mapping = mapping or MAPPING
     store = TableStore(spark, location or new_work_dir(spark, "vault"))
-    counts = load_vault(spark, _feeds(spark, data_dir, tuple(feeds)), mapping, store, kinds=kinds, feed_names=feeds)
+    chosen = mapping.tables_of(kinds, feeds)
+    hubs = {hub_hk(s.name) for s in chosen if s.kind == "hub"}
+    # a link loads only together with all of its parent hubs, so the run leaves no dangling keys
+    names = [s.name for s in chosen if s.kind != "link" or set(s.parents) <= hubs]
+    counts = load_vault(spark, _feeds(spark, data_dir, tuple(feeds)), mapping, store, kinds=kinds, feed_names=feeds,
+                        tables=names)
     rows = []
     for r in counts.collect():
         key = mapping.tables[r["table_name"]].key
