@@ -50,9 +50,9 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     """
     run_id = run_id or new_run_id()
     selected = [f for f in mapping.feeds() if f in feeds and (feed_names is None or f in feed_names)]
-    staged = stage_all({f: feeds[f] for f in selected}, mapping, config)
     bad = quarantined({f: feeds[f] for f in selected})
-    store.append("quarantine", bad, run_id, sort_by=("feed", "id"))
+    store.append("quarantine", bad, run_id, sort_by=("feed", "id"), count=False)
+    staged = stage_once(spark, stage_all({f: feeds[f] for f in selected}, mapping, config), store, run_id, threads)
     def task(spec):
         def run():
             stored = store.read_or_none(spec.name, before_run=run_id)
@@ -64,6 +64,19 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     return spark.createDataFrame([(s.name, done[s.name]) for s in specs], "table_name string, appended long")
 
 
+def stage_once(spark: SparkSession, staged: dict[str, DataFrame], store: TableStore, run_id: str,
+               threads: int = 4) -> dict[str, DataFrame]:
+    """Write each staged feed once (keys and hashdiffs computed a single time) and read it back for the loaders.
+
+    Several loaders read the same feed; reading the written stage lets each prune to its own columns instead of
+    hashing the landing rows again, and cuts the lineage in front of the loaders.
+    """
+    def task(feed, df):
+        return lambda: store.append(f"stage_{feed}", df, run_id, count=False)
+    run_in_phases([(f, "stage", task(f, df)) for f, df in staged.items()], threads)
+    return {f: store.read_run(f"stage_{f}", run_id) for f in staged}
+
+
 def read_vault(store: TableStore, mapping: Mapping) -> Vault:
     return Vault({name: store.read(name) for name in mapping.tables if store.exists(name)})
 
