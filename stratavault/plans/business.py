@@ -25,25 +25,39 @@ def valid_work() -> Column:
     return F.col("is_deleted").eqNullSafe(False)
 
 
-def current_valid_journals(sat_journal: DataFrame) -> DataFrame:
-    return cur.latest(sat_journal, "hk_journal", "hdiff_journal", valid_journal())
+def _current_valid(sat: DataFrame, key: str, hdiff: str, valid: Column, filter_after: bool) -> DataFrame:
+    if filter_after:
+        # the latest version must itself be valid: deleting or unposting hides the record
+        return cur.latest(sat, key, hdiff).where(valid)
+    # the latest valid version: a later invalid version brings back the last valid one
+    return cur.latest(sat, key, hdiff, valid)
 
 
-def current_valid_works(sat_work: DataFrame) -> DataFrame:
-    return cur.latest(sat_work, "hk_work", "hdiff_work", valid_work())
+def current_valid_journals(sat_journal: DataFrame, filter_after: bool = False) -> DataFrame:
+    return _current_valid(sat_journal, "hk_journal", "hdiff_journal", valid_journal(), filter_after)
 
 
-def active_works(vault, extra_work_cols: tuple[str, ...] = ()) -> DataFrame:
+def current_valid_works(sat_work: DataFrame, filter_after: bool = False) -> DataFrame:
+    return _current_valid(sat_work, "hk_work", "hdiff_work", valid_work(), filter_after)
+
+
+def active_works(vault, extra_work_cols: tuple[str, ...] = (), filter_after: bool = False,
+                 effective_only: bool = False) -> DataFrame:
     """Current valid works with their current valid journal, one row per journal-work link.
 
-    The journal-work effectivity periods are not consulted, so a work moved between journals appears under both.
-    ``loaded_at`` is the greater of the two versions' load times.
+    By default the journal-work effectivity periods are not consulted, so a work moved between journals appears
+    under both; with ``effective_only`` only links whose latest period is open count. ``loaded_at`` is the greater
+    of the two versions' load times.
     """
-    journals = current_valid_journals(vault["sat_journal"]).select(
+    journals = current_valid_journals(vault["sat_journal"], filter_after).select(
         "hk_journal", F.col("loadts").alias("__jts"), *JOURNAL_CONTEXT)
-    works = current_valid_works(vault["sat_work"]).select(
+    works = current_valid_works(vault["sat_work"], filter_after).select(
         "hk_work", F.col("loadts").alias("__wts"), *WORK_CONTEXT, *extra_work_cols)
-    links = vault["link_journal_work"].select("hk_journal", "hk_work")
+    links = vault["link_journal_work"]
+    if effective_only:
+        open_links = cur.active_links(vault["esat_journal_work"], "hk_link_journal_work")
+        links = links.join(open_links.select("hk_link_journal_work"), "hk_link_journal_work", "left_semi")
+    links = links.select("hk_journal", "hk_work")
     joined = links.join(journals, "hk_journal").join(works, "hk_work")
     return joined.select("hk_journal", "hk_work", *JOURNAL_CONTEXT, *WORK_CONTEXT, *extra_work_cols,
                          F.greatest("__jts", "__wts").alias("loaded_at"))

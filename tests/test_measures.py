@@ -81,3 +81,14 @@ def test_sync_columns(spark):
     target = spark.createDataFrame([], "k string, doc_ts timestamp, year int").schema
     row = sync_columns(stored, target).first()
     assert tuple(row) == ("a", dt.datetime(2025, 1, 2), None)
+
+
+def test_validity_filtered_before_or_after_ranking(spark):
+    import datetime as dt
+    from stratavault.plans.business import current_valid_journals
+    sat = spark.createDataFrame([("j", dt.datetime(2025, 1, 1), "h1", True, False),
+                                 ("j", dt.datetime(2025, 1, 2), "h2", True, True)],
+                                "hk_journal string, loadts timestamp, hdiff_journal string, is_posted boolean, "
+                                "is_deleted boolean")
+    assert current_valid_journals(sat).first().hdiff_journal == "h1"
+    assert current_valid_journals(sat, filter_after=True).count() == 0
