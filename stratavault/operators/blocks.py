@@ -7,10 +7,11 @@ whole when its signature differs from the block before it; its rows are numbered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratavault.operators.ordered import DIGEST_COLUMNS, load_bucket, multiset_digest, neighbour
+from stratavault.operators.ordered import (DIGEST_COLUMNS, expand_copies, load_bucket, multiset_digest,
+                                          neighbour, weighted_offset)
 from stratavault.operators.satellites import high_water_mark
 
 
@@ -37,5 +38,20 @@ def load_msat(stage: DataFrame, key: str, hdiff: str, attrs: list[str], stored:
         same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
     kept = sigs.where(~F.col("__stored") & (F.col("prev_loadts").isNull() | ~same)).select(key, "loadts")
     out = rows.join(kept, [key, "loadts"], "left_semi")
-    seq = F.row_number().over(Window.partitionBy(key, "loadts").orderBy(hdiff, "recsource", *attrs))
-    return out.select(key, "loadts", seq.cast("long").alias("sub_seq"), "recsource", hdiff, *attrs)
+    return number_rows(out, key, hdiff, attrs)
+
+
+def number_rows(rows: DataFrame, key: str, hdiff: str, attrs: list[str]) -> DataFrame:
+    """``sub_seq`` = 1..n per block in (hashdiff, recsource, attributes) order; copies get consecutive numbers.
+
+    Exact copies are first counted by aggregation, each distinct row's position comes from a two-level running
+    sum (per block and hashdiff prefix), and copies are expanded afterwards, so neither a large block nor a large
+    group of copies is numbered in one task.
+    """
+    cols = ["recsource", hdiff, *attrs]
+    distinct = rows.groupBy(key, "loadts", *cols).agg(F.count(F.lit(1)).alias("__copies"))
+    order = [F.col(c).asc_nulls_first() for c in [hdiff, "recsource", *attrs]]
+    placed = weighted_offset(distinct, [key, "loadts"], order, "__copies", F.substring(F.col(hdiff), 1, 3),
+                             "__start")
+    numbered = expand_copies(placed, "__copies", "__start", "sub_seq")
+    return numbered.select(key, "loadts", F.col("sub_seq").cast("long"), "recsource", hdiff, *attrs)

@@ -70,3 +70,37 @@ DIGEST_COLUMNS = ["__n", "__s1", "__s2", "__s3"]
 def load_bucket(ts: str, unit: str = "hour") -> Column:
     """Coarse bucket of a load time for two-level ordering."""
     return F.date_trunc(unit, F.col(ts))
+
+
+def weighted_offset(df: DataFrame, groups: list[str], order: list[Column], weight: str, bucket: Column,
+                    out: str) -> DataFrame:
+    """Sum of ``weight`` over the rows of the same group that come before each row by ``order``.
+
+    ``bucket`` must not decrease along ``order`` (for example a prefix of the first ordering column). Rows are
+    windowed per (group, bucket); bucket totals bridge the buckets, so a huge group is spread over its buckets.
+    """
+    d = df.withColumn(_B, bucket)
+    w_in = Window.partitionBy(*groups, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__in", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
+    totals = d.groupBy(*groups, _B).agg(F.sum(weight).alias("__bt"))
+    w_out = Window.partitionBy(*groups).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("__before", F.coalesce(F.sum("__bt").over(w_out), F.lit(0)))
+    d = d.join(totals.select(*groups, _B, "__before"), [*groups, _B], "left")
+    return d.select(*df.columns, (F.col("__before") + F.col("__in")).alias(out))
+
+
+def expand_copies(df: DataFrame, count: str, start: str, out: str, chunk: int = 100_000) -> DataFrame:
+    """Turn a row standing for ``count`` identical copies into ``count`` rows numbered ``start + 1`` onwards.
+
+    Copy groups larger than ``chunk`` are cut into chunks that are spread over tasks before expanding, so one
+    group of copies never expands inside a single task.
+    """
+    small = df.where(F.col(count) <= chunk)
+    small = small.withColumn(out, F.explode(F.sequence(F.col(start) + 1, F.col(start) + F.col(count))))
+    big = df.where(F.col(count) > chunk)
+    big = big.withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk))))
+    big = big.repartition("__chunk", *[c for c in df.columns if c not in (count, start)][:3])
+    lo = F.col(start) + F.col("__chunk") * chunk + 1
+    hi = F.least(F.col(start) + (F.col("__chunk") + 1) * chunk, F.col(start) + F.col(count))
+    big = big.withColumn(out, F.explode(F.sequence(lo, hi))).drop("__chunk")
+    return small.unionByName(big).drop(count, start)

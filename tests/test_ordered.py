@@ -62,3 +62,17 @@ def test_multiset_digest_ignores_order_and_counts_repeats(spark):
                                 ("3", h[1])], "g string, hd string")
     sig = {r.g: tuple(r[1:]) for r in df.groupBy("g").agg(*multiset_digest("hd")).collect()}
     assert sig["1"] == sig["2"] and sig["1"] != sig["3"]
+
+
+def test_number_rows_matches_sorted_enumeration(spark):
+    from stratavault.operators.blocks import number_rows
+    from stratavault.operators.ordered import expand_copies
+    rnd = random.Random(7)
+    t = dt.datetime(2025, 1, 1)
+    rows = [("k", t, "s", rnd.choice(["0a", "0b", "1c", "ff"]), rnd.choice(["p", None])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "hk string, loadts timestamp, recsource string, hd string, a string")
+    got = sorted((r.sub_seq, r.hd, r.a) for r in number_rows(df, "hk", "hd", ["a"]).collect())
+    ordered = sorted(rows, key=lambda r: (r[3], r[4] is not None, r[4] or ""))
+    assert got == [(i + 1, r[3], r[4]) for i, r in enumerate(ordered)]
+    big = spark.createDataFrame([("x", 0, 25)], "v string, start long, n long")
+    assert sorted(r.seq for r in expand_copies(big, "n", "start", "seq", chunk=4).collect()) == list(range(1, 26))
