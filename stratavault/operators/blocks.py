@@ -7,7 +7,7 @@ whole when its signature differs from the block before it; its rows are numbered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratavault.operators.ordered import (DIGEST_COLUMNS, expand_copies, load_bucket, multiset_digest,
@@ -20,8 +20,13 @@ def _signatures(rows: DataFrame, key: str, hdiff: str) -> DataFrame:
 
 
 def load_msat(stage: DataFrame, key: str, hdiff: str, attrs: list[str], stored: DataFrame | None = None,
-              bucket_unit: str = "hour") -> DataFrame:
-    """Rows to append: ``key, loadts, sub_seq, recsource, hdiff, *attrs`` for every kept block."""
+              bucket_unit: str = "hour", numbering: str = "spread") -> DataFrame:
+    """Rows to append: ``key, loadts, sub_seq, recsource, hdiff, *attrs`` for every kept block.
+
+    ``numbering="spread"`` numbers rows without windowing a whole block in one task (for loads that write);
+    ``"window"`` uses one ``row_number`` per block, which the optimizer drops entirely when ``sub_seq`` is not read
+    (for views computed on the fly). Both give the same rows.
+    """
     rows = stage.select(key, "loadts", "recsource", hdiff, *attrs)
     mark = high_water_mark(stored)
     if mark is not None:
@@ -38,6 +43,10 @@ def load_msat(stage: DataFrame, key: str, hdiff: str, attrs: list[str], stored:
         same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
     kept = sigs.where(~F.col("__stored") & (F.col("prev_loadts").isNull() | ~same)).select(key, "loadts")
     out = rows.join(kept, [key, "loadts"], "left_semi")
+    if numbering == "window":
+        seq = F.row_number().over(Window.partitionBy(key, "loadts").orderBy(
+            *[F.col(c).asc_nulls_first() for c in [hdiff, "recsource", *attrs]]))
+        return out.select(key, "loadts", seq.cast("long").alias("sub_seq"), "recsource", hdiff, *attrs)
     return number_rows(out, key, hdiff, attrs)
 
 

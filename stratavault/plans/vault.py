@@ -39,7 +39,7 @@ def stage_all(feeds: dict[str, DataFrame], mapping: Mapping, config: HashConfig
 
 
 def load_table(spec: TableSpec, staged: dict[str, DataFrame], stored: DataFrame | None = None,
-               config: HashConfig = DEFAULT) -> DataFrame:
+               config: HashConfig = DEFAULT, numbering: str = "spread") -> DataFrame:
     """Rows one loader appends to ``spec``'s table (all of them when ``stored`` is None or empty)."""
     sources = [staged[f] for f in spec.feeds if f in staged]
     if not sources:
@@ -51,7 +51,7 @@ def load_table(spec: TableSpec, staged: dict[str, DataFrame], stored: DataFrame
     if spec.kind == "sat":
         return load_sat(sources[0], spec.key, spec.hdiff, list(spec.attrs), stored)
     if spec.kind == "msat":
-        return load_msat(sources[0], spec.key, spec.hdiff, list(spec.attrs), stored)
+        return load_msat(sources[0], spec.key, spec.hdiff, list(spec.attrs), stored, numbering=numbering)
     return load_esat(sources[0], spec.key, spec.drive, spec.depend, stored).select(
         spec.key, spec.drive, spec.depend, "loadts", "start_date", "end_date")
 
@@ -84,9 +84,12 @@ class Vault:
 
     @classmethod
     def from_staged(cls, staged: dict[str, DataFrame], mapping: Mapping, config: HashConfig = DEFAULT) -> "Vault":
-        """The vault an initial load would write, as DataFrames planned on first access."""
+        """The vault an initial load would write, as DataFrames planned on first access.
+
+        Block rows are numbered with a per-block window here, which is dropped when a reader ignores ``sub_seq``.
+        """
         def builder(spec):
-            return lambda: load_table(spec, staged, None, config)
+            return lambda: load_table(spec, staged, None, config, numbering="window")
         return cls({spec.name: builder(spec) for spec in mapping.tables.values() if set(spec.feeds) & set(staged)})
 
     @classmethod
