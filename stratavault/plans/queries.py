@@ -392,3 +392,31 @@ def mart_full_build(spark: SparkSession, data_dir: str, location: str | None = N
     sites, rates = _lookups(spark, data_dir)
     report = build_and_publish_marts(spark, read_vault(store, MAPPING), sites, rates, store)
     return report.select("model_name", "row_count", "last_updated_at")
+
+
+# -- additional views ---------------------------------------------------------------------------------------------
+
+def effective_active_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active works counted only under journals whose journal-work period is still open.
+
+    A work moved to another journal, or dropped from its journal's later deliveries, no longer appears under the
+    old journal, so the work-keyed marts built on this view repeat far fewer keys.
+    """
+    from stratavault.plans.business import active_works as build
+    return build(_vault(spark, data_dir, ("journal_feed", "work_feed")), effective_only=True)
+
+
+def equipment_hours_anomalies(spark: SparkSession, data_dir: str, shift_hours: float = 10) -> DataFrame:
+    """Current unit-on-work records whose hours cannot be a single shift's work: missing, negative or too long.
+
+    One row per active link with a reason: ``missing_hours``, ``negative_hours`` or ``over_shift`` (more than
+    ``shift_hours``), with the unit key and the hours as recorded.
+    """
+    from stratavault.plans.business import active_equipment as build
+    eq = build(_vault(spark, data_dir, ("equipment_feed",)))
+    reason = (F.when(F.col("hours").isNull(), F.lit("missing_hours"))
+              .when(F.col("hours") < 0, F.lit("negative_hours"))
+              .when(F.col("hours") > F.lit(shift_hours), F.lit("over_shift")))
+    return (eq.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("hk_link_work_equipment", "hk_work", "bk_equipment", "resource_name", "hours", "reason",
+                    "loadts"))
