@@ -62,3 +62,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate read by several branches of one plan (``checkpoint`` to the shared folder).
+
+    Branches over the same rows are pruned differently, so Spark cannot reuse their exchanges and would derive
+    the rows again per branch; a reliable checkpoint computes them once and cuts the lineage.
+    """
+    from stratavault.session import work_root
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

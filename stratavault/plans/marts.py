@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stratavault.functions.text import short_name
 from stratavault.operators import current as cur
-from stratavault.operators.measures import bounded, first_by, idle_hours, join_null_safe, pct_gap, round_half_away
+from stratavault.operators.measures import (bounded, first_by, idle_hours, join_null_safe, pct_gap, round_half_away,
+                                            shared)
 from stratavault.plans.business import (EQUIPMENT_CONTEXT, JOURNAL_CONTEXT, WORK_CONTEXT, active_equipment,
                                         active_works, current_valid_journals)
 
@@ -89,8 +90,8 @@ def normed_type_flag(vault, works: DataFrame | None = None) -> DataFrame:
 def mart_workload(vault, sites: DataFrame, works: DataFrame | None = None,
                   flags: DataFrame | None = None) -> DataFrame:
     """Hours per work and equipment unit with journal, work and site context and the normed-type flag."""
-    aw = works if works is not None else active_works(vault)
-    flags = flags if flags is not None else normed_type_flag(vault)
+    aw = works if works is not None else shared(active_works(vault))
+    flags = flags if flags is not None else normed_type_flag(vault, aw)
     eq = active_equipment(vault).where(F.col("bk_equipment") != "-1").withColumnRenamed("loadts", "__eq_ts")
     rows = with_site(aw.join(eq.drop("hk_link_work_equipment"), "hk_work"), sites)
     rows = rows.join(flags, "operation_type", "left")
@@ -150,7 +151,7 @@ def with_allocation(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 def mart_norm_workload(vault, sites: DataFrame, rates: DataFrame, works: DataFrame | None = None) -> DataFrame:
     """Norm against actual labour per work and resource with rates, deviations and volume allocation."""
-    rows = norm_rows(vault, sites, rates, works)
+    rows = shared(norm_rows(vault, sites, rates, works))
     out = with_allocation(rows, norm_measures(rows))
     return out.select(
         *NORM_KEYS, "norm_hours", "actual_hours", "hk_journal", *JOURNAL_CONTEXT, *WORK_CONTEXT, "site_name",
@@ -170,7 +171,7 @@ def key_resource_deviation(vault, sites, rates) -> DataFrame:
 
 
 def volume_allocation(vault, sites, rates) -> DataFrame:
-    rows = norm_rows(vault, sites, rates)
+    rows = shared(norm_rows(vault, sites, rates))
     return with_allocation(rows, norm_measures(rows)).select(*NORM_KEYS, "weight", "allocated_volume")
 
 
@@ -189,7 +190,7 @@ def unit_day_rows(vault, sites: DataFrame, settings: DowntimeSettings = Downtime
     rows = with_site(eq.withColumnRenamed("loadts", "__eq_ts").join(aw, "hk_work"), sites)
     shift = (F.when(F.col("shift_name").startswith(settings.day_shift_prefix), F.lit(1))
              .when(F.col("shift_name").startswith(settings.night_shift_prefix), F.lit(2)))
-    return rows.withColumn("day", F.to_date("doc_ts")).withColumn("shift", shift.cast("int"))
+    return shared(rows.withColumn("day", F.to_date("doc_ts")).withColumn("shift", shift.cast("int")))
 
 
 def unit_idle(rows: DataFrame, settings: DowntimeSettings = DowntimeSettings()) -> DataFrame:
