@@ -70,7 +70,7 @@ def canonical_text(col: Column, dtype: T.DataType) -> Column:
 
 
 def _trim_spaces(col: Column) -> Column:
-    # Spark's trim removes only U+0020, which is the contract for keys and hashdiffs.
+    # Spark's trim removes only U+0020, the rule for keys and hashdiffs.
     return F.trim(col)
 
 
