@@ -24,3 +24,49 @@ def test_replace_scope_drops_the_whole_scope_including_null_keys(spark):
     scope = spark.createDataFrame([("d1",), (None,)], "day string")
     out = sorted(map(tuple, replace_scope(stored, recomputed, scope).collect()), key=repr)
     assert out == sorted([("d1", 10), ("d2", 4)], key=repr)
+
+
+def _feed(spark, name, rows):
+    from stratavault.sources.landing import schema_of
+    schema = schema_of(name)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_downtime_refresh_recomputes_whole_days(spark):
+    import datetime as dt
+    import decimal
+
+    from stratavault.plans.marts import mart_downtime
+    from stratavault.plans.refresh import refresh_mart
+    from stratavault.plans.vault import Vault
+    from stratavault.plans.worksite import worksite_mapping
+
+    t1, t2 = dt.datetime(2025, 5, 1, 20), dt.datetime(2025, 5, 2, 20)
+    day = dt.datetime(2025, 5, 1, 8)
+    # made-up journal, works and unit hours for the test
+    journal = _feed(spark, "journal_feed", [dict(id=1, recsource="docs", loadts=t1, journal_id="j1", is_posted=True,
+                                                 is_deleted=False, doc_ts=day, shift_name="Дневная смена",
+                                                 activity_name="Site A")])
+    works = _feed(spark, "work_feed", [dict(id=i, recsource="docs", loadts=t1, journal_id="j1", work_id=w,
+                                            unique_code=w, is_deleted=False) for i, w in ((1, "w1"), (2, "w2"))])
+    unit = dict(recsource="docs", equipment_id="u1", resource_code="R1", resource_name="Crane")
+    equipment = [dict(unit, id=1, loadts=t1, work_id="w1", hours=decimal.Decimal(3)),
+                 dict(unit, id=2, loadts=t1, work_id="w2", hours=decimal.Decimal(4)),
+                 dict(unit, id=3, loadts=t2, work_id="w2", hours=decimal.Decimal(5))]
+    norm = _feed(spark, "norm_feed", [])
+    sites = spark.createDataFrame([(1, "S1", "Site one", True, "Site A")],
+                                  "site_id long, code string, name string, is_active boolean, alias string")
+    mapping = worksite_mapping()
+
+    def vault(eq_rows):
+        feeds = {"journal_feed": journal, "work_feed": works, "norm_feed": norm,
+                 "equipment_feed": _feed(spark, "equipment_feed", eq_rows)}
+        return Vault.from_feeds(feeds, mapping)
+
+    before = mart_downtime(vault(equipment[:2]), sites)
+    assert [(float(r.worked_hours), float(r.idle_hours)) for r in before.collect()] == [(7.0, 3.0)]
+    after = vault(equipment)
+    refreshed = refresh_mart("mart_downtime", before, after, sites, sites)
+    assert [(float(r.worked_hours), float(r.idle_hours)) for r in refreshed.collect()] == [(8.0, 2.0)]
+    rebuilt = mart_downtime(after, sites)
+    assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
