@@ -92,3 +92,14 @@ def test_validity_filtered_before_or_after_ranking(spark):
                                 "is_deleted boolean")
     assert current_valid_journals(sat).first().hdiff_journal == "h1"
     assert current_valid_journals(sat, filter_after=True).count() == 0
+
+
+def test_unit_idle_edges(spark):
+    import datetime as dt
+    from stratavault.plans.marts import unit_idle
+    day = dt.date(2025, 5, 1)
+    rows = spark.createDataFrame([("u1", day, 1, D(3)), ("u1", day, 1, D(4)), ("u2", day, 1, D(12)),
+                                  ("u3", day, None, None), ("u3", day, None, None)],
+                                 "bk_equipment string, day date, shift int, hours decimal(20,6)")
+    got = {(r.bk_equipment, r.shift): (r.unit_hours, r.idle_hours) for r in unit_idle(rows).collect()}
+    assert got == {("u1", 1): (D(7), D(3)), ("u2", 1): (D(12), D(0)), ("u3", None): (None, D(0))}
