@@ -70,3 +70,30 @@ def test_downtime_refresh_recomputes_whole_days(spark):
     assert [(float(r.worked_hours), float(r.idle_hours)) for r in refreshed.collect()] == [(8.0, 2.0)]
     rebuilt = mart_downtime(after, sites)
     assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
+
+
+def test_idle_is_charged_in_full_to_each_site(spark):
+    import datetime as dt
+    import decimal
+
+    from stratavault.plans.marts import shift_idle_hours
+    from stratavault.plans.vault import Vault
+    from stratavault.plans.worksite import worksite_mapping
+
+    t1, day = dt.datetime(2025, 5, 1, 20), dt.datetime(2025, 5, 1, 8)
+    # made-up journals at two sites, one unit working 3 h at the first and 4 h at the second
+    journal = _feed(spark, "journal_feed", [
+        dict(id=i, recsource="docs", loadts=t1, journal_id=j, is_posted=True, is_deleted=False, doc_ts=day,
+             shift_name="Дневная смена", activity_name=a) for i, j, a in ((1, "j1", "Site A"), (2, "j2", "Site B"))])
+    works = _feed(spark, "work_feed", [dict(id=i, recsource="docs", loadts=t1, journal_id=j, work_id=w,
+                                            is_deleted=False) for i, j, w in ((1, "j1", "w1"), (2, "j2", "w2"))])
+    equipment = _feed(spark, "equipment_feed", [
+        dict(id=i, recsource="docs", loadts=t1, work_id=w, equipment_id="u1", hours=decimal.Decimal(h))
+        for i, w, h in ((1, "w1", 3), (2, "w2", 4))])
+    sites = spark.createDataFrame([(1, "S1", "One", True, "Site A"), (2, "S2", "Two", True, "Site B")],
+                                  "site_id long, code string, name string, is_active boolean, alias string")
+    vault = Vault.from_feeds({"journal_feed": journal, "work_feed": works, "equipment_feed": equipment},
+                             worksite_mapping())
+    got = sorted((r.site_id, float(r.site_hours), float(r.unit_hours), float(r.idle_hours))
+                 for r in shift_idle_hours(vault, sites).collect())
+    assert got == [(1, 3.0, 7.0, 3.0), (2, 4.0, 7.0, 3.0)]
