@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratavault.llm.decontamination import contaminated
 from stratavault.llm.jaccard_join import similar_documents
 from stratavault.llm.language_id import identify
+from stratavault.llm.license_scan import scan_licenses
 from stratavault.llm.line_dedup import without_boilerplate
 from stratavault.llm.packing import pack_documents
+from stratavault.llm.quality_rules import judged
+from stratavault.llm.sharding import sharded
+from stratavault.llm.token_counts import token_counts
+from stratavault.llm.warc import archive_folder, read_archives, write_archives
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +28,35 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and read the archives back."""
+    pages = _table(spark, data_dir, "pages")
+    records = read_archives(write_archives(pages, archive_folder(spark)), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a sequence of 2048."""
+    counts = token_counts(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether to keep it, with thresholds learned from the labels."""
+    return judged(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen contiguous shards of nearly equal size in bytes."""
+    return sharded(_table(spark, data_dir, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and similarity of the best window."""
     found = contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
