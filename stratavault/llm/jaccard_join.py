@@ -38,6 +38,15 @@ def leading_columns(row: np.ndarray, common: np.ndarray, counts: np.ndarray, per
     return row[np.argsort(known, kind="stable")[:size]]
 
 
+def parity(row: np.ndarray) -> np.ndarray:
+    """For each of 4096 ranges of hashes whether the row has an odd number in it, as 64 numbers of 64 bits.
+
+    Every range in which two rows differ holds a column that only one of them has, so the number of such ranges never
+    exceeds the number of those columns.
+    """
+    return np.packbits(np.bincount(row >> np.uint64(52), minlength=4096) & 1).view(np.int64)
+
+
 def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
@@ -82,8 +91,9 @@ def _profiles(shingle: int, percent: int, common):
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("content"), pa.array(map(len, rows), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(r.tobytes()) for r in rows], pa.binary()),
-                 _lists([leading_columns(r, grams, counts, percent) for r in rows])],
-                ["doc_id", "content", "n_shingles", "signature", "leading"])
+                 _lists([leading_columns(r, grams, counts, percent) for r in rows]),
+                 _lists([parity(r) for r in rows])],
+                ["doc_id", "content", "n_shingles", "signature", "leading", "parity"])
     return run
 
 
@@ -96,11 +106,22 @@ def _sets(shingle: int):
     return run
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap count reaches the bound."""
-    left, right = rows.toDF("a", "row_a"), rows.toDF("b", "row_b")
+def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose overlap count reaches the bound.
+
+    Most pairs that meet by chance are discarded by a bound on the columns in which they differ; only for the others are
+    whole rows made and overlaps counted.
+    """
+    known = profiles.select(F.col("row_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("parity").alias("parity_a"))
+    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = saved(pairs.join(known, "a").join(known.toDF("b", "size_b", "parity_b"), "b")
+                 .where(differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b"), "near")
+    wanted = saved(near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "row_id")
+                   .join(profiles.select("row_id", "content"), "row_id").toDF("node", "content"), "wanted")
+    rows = saved(texts.join(wanted, "content").select("node", "content", "text").dropDuplicates(["content"])
+                 .mapInArrow(_sets(shingle), "node long, row array<long>"), "rows")
     overlap = F.size(F.array_intersect("row_a", "row_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (near.join(rows.toDF("a", "row_a"), "a").join(rows.toDF("b", "row_b"), "b")
             .select("a", "b", overlap.alias("overlap"), (F.size("row_a") + F.size("row_b")).alias("sizes"))
             .where(F.col("overlap") * 100 >= (F.col("sizes") - F.col("overlap")) * percent).select("a", "b"))
 
@@ -124,7 +145,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     common = docs.sparkSession.sparkContext.broadcast(common_columns(texts, shingle, most_common))
     profiles = saved(
         texts.mapInArrow(_profiles(shingle, percent, common),
-                         "doc_id long, content long, n_shingles long, signature binary, leading array<long>")
+                         "doc_id long, content long, n_shingles long, signature binary, leading array<long>, "
+                         "parity array<long>")
         .withColumn("row_id", F.monotonically_increasing_id()), "profiles")
     classes = profiles.where("n_shingles > 0").groupBy("signature").agg(F.min("row_id").alias("node"))
     nodes = profiles.join(classes.select(F.col("node").alias("row_id")), "row_id")
@@ -133,18 +155,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     met = saved(entries.join(shared, "key"), "met")
     sizes = profiles.select(F.col("row_id").alias("node"), "n_shingles")
 
-    wanted = met.select("node").distinct().join(profiles.select(F.col("row_id").alias("node"), "doc_id", "content"), "node")
-    rows = saved(
-        texts.join(wanted.withColumnRenamed("doc_id", "id"),
-                   (texts.content == wanted.content) & texts.doc_id.eqNullSafe(F.col("id")))
-        .select("node", "text").mapInArrow(_sets(shingle), "node long, row array<long>").dropDuplicates(["node"]), "rows")
-
     centrality = met.groupBy("node").agg(F.sum("together").alias("weight"))
     centres = met.join(centrality, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
     to_centre = (met.join(centres, "key").where("node <> centre")
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), "node", "centre"))
     tested = to_centre.select("a", "b").distinct()
-    stars = saved(_linked(tested, rows, percent), "stars")
+    stars = saved(_linked(tested, profiles, texts, shingle, percent), "stars")
     heads = stars.select("a", "b").union(stars.select("b", "a")).groupBy("a").agg(F.min("b").alias("other")).select(
         F.col("a").alias("node"), F.least("a", "other").alias("head"))
     placed = met.join(sizes, "node").join(heads, "node", "left").select("key", "node", "n_shingles", F.coalesce("head", "node").alias("head"))
@@ -152,9 +168,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     others = (x.join(y, "key").where("a < b and head_a <> head_b")
               .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
               .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-    found = connected_components(stars.union(_linked(others, rows, percent)))
+    found = connected_components(stars.union(_linked(others, profiles, texts, shingle, percent)))
 
-    members = (profiles.drop("leading").join(classes, "signature", "left").join(found, "node", "left")
+    members = (profiles.drop("leading", "parity").join(classes, "signature", "left").join(found, "node", "left")
                .withColumn("group", F.coalesce("component", "node", "row_id")))
     members = members.select("row_id", "doc_id", "content", "n_shingles", "group")
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"),
