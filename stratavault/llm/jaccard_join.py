@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratavault.llm.components import connected_components
@@ -92,8 +92,9 @@ def _profiles(shingle: int, percent: int, common):
                 [part.column("doc_id"), part.column("content"), pa.array(map(len, rows), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(r.tobytes()) for r in rows], pa.binary()),
                  _lists([leading_columns(r, grams, counts, percent) for r in rows]),
-                 _lists([parity(r) for r in rows])],
-                ["doc_id", "content", "n_shingles", "signature", "leading", "parity"])
+                 _lists(odd := [parity(r) for r in rows]),
+                 _lists([np.bitwise_xor.reduce(p.reshape(-1, 4)) for p in odd])],  # the same over 256 wider ranges
+                ["doc_id", "content", "n_shingles", "signature", "leading", "parity", "short_parity"])
     return run
 
 
@@ -106,6 +107,13 @@ def _sets(shingle: int):
     return run
 
 
+def _may_link(percent: int) -> Column:
+    """Bounds that every linked pair meets: on the ratio of its sizes and on the short parities that differ."""
+    a, b = F.col("size_a"), F.col("size_b")
+    differ = sum((F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(4)), F.lit(0))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+
+
 def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose overlap count reaches the bound.
 
@@ -146,34 +154,38 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     profiles = saved(
         texts.mapInArrow(_profiles(shingle, percent, common),
                          "doc_id long, content long, n_shingles long, signature binary, leading array<long>, "
-                         "parity array<long>")
+                         "parity array<long>, short_parity array<long>")
         .withColumn("row_id", F.monotonically_increasing_id()), "profiles")
     classes = profiles.where("n_shingles > 0").groupBy("signature").agg(F.min("row_id").alias("node"))
     nodes = profiles.join(classes.select(F.col("node").alias("row_id")), "row_id")
     entries = nodes.select(F.explode("leading").alias("key"), F.col("row_id").alias("node"))
     shared = entries.groupBy("key").agg(F.count("*").alias("together")).where("together > 1")
-    met = saved(entries.join(shared, "key"), "met")
-    sizes = profiles.select(F.col("row_id").alias("node"), "n_shingles")
+    met = saved(entries.join(shared, "key").join(
+        profiles.select(F.col("row_id").alias("node"), "n_shingles", "short_parity"), "node"), "met")
 
     centrality = met.groupBy("node").agg(F.sum("together").alias("weight"))
-    centres = met.join(centrality, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
-    to_centre = (met.join(centres, "key").where("node <> centre")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), "node", "centre"))
-    tested = to_centre.select("a", "b").distinct()
+    centres = (met.join(centrality, "node").groupBy("key")
+               .agg(F.max(F.struct("weight", "node", "n_shingles", "short_parity")).alias("c"))
+               .select("key", F.col("c.node").alias("centre"), F.col("c.n_shingles").alias("size_b"),
+                       F.col("c.short_parity").alias("parity_b")))
+    members = met.select("key", "node", F.col("n_shingles").alias("size_a"), F.col("short_parity").alias("parity_a"))
+    tested = members.join(centres, "key").where("node <> centre").where(_may_link(percent)).select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     stars = saved(_linked(tested, profiles, texts, shingle, percent), "stars")
     heads = stars.select("a", "b").union(stars.select("b", "a")).groupBy("a").agg(F.min("b").alias("other")).select(
         F.col("a").alias("node"), F.least("a", "other").alias("head"))
-    placed = met.join(sizes, "node").join(heads, "node", "left").select("key", "node", "n_shingles", F.coalesce("head", "node").alias("head"))
-    x, y = placed.toDF("key", "a", "size_a", "head_a"), placed.toDF("key", "b", "size_b", "head_b")
-    others = (x.join(y, "key").where("a < b and head_a <> head_b")
-              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    placed = met.join(heads, "node", "left").select(
+        "key", "node", "n_shingles", "short_parity", F.coalesce("head", "node").alias("head"))
+    x = placed.toDF("key", "a", "size_a", "parity_a", "head_a")
+    y = placed.toDF("key", "b", "size_b", "parity_b", "head_b")
+    others = (x.join(y, "key").where("a < b and head_a <> head_b").where(_may_link(percent))
               .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
     found = connected_components(stars.union(_linked(others, profiles, texts, shingle, percent)))
 
-    members = (profiles.drop("leading", "parity").join(classes, "signature", "left").join(found, "node", "left")
+    rows = (profiles.drop("leading", "parity", "short_parity").join(classes, "signature", "left").join(found, "node", "left")
                .withColumn("group", F.coalesce("component", "node", "row_id")))
-    members = members.select("row_id", "doc_id", "content", "n_shingles", "group")
-    names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"),
+    rows = rows.select("row_id", "doc_id", "content", "n_shingles", "group")
+    names = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"),
                                          F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).row_id.alias("kept"))
-    return members.join(names, "group").select(
+    return rows.join(names, "group").select(
         "doc_id", "content", "n_shingles", "component_id", (F.col("row_id") == F.col("kept")).alias("first"))
