@@ -17,7 +17,7 @@ MARGIN = 0.1
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without surrounding white space; NULL for a blank line."""
-    line = F.regexp_replace(line, r"^\s+|\s+$", "")
+    line = F.btrim(line, F.lit(" \t\x0b\x0c\r"))
     return F.when(line != "", F.xxhash64(line, F.crc32(line)))
 
 

@@ -125,23 +125,25 @@ class Bins:
         return best[0] > 0
 
     def search(self, partners: int = 64) -> None:
-        """Drain the emptiest bin into the underfull bins next in order; stop when the number of bins can't fall.
+        """Drain the emptiest bin into the other underfull bins; stop when the number of bins can't fall.
 
-        A bin that can't be emptied is left and the next one is tried. ``partners`` bounds the work for each.
+        A bin that can't give anything is passed over until some exchange has changed the others. ``partners`` bounds the
+        bins tried together and, twenty times over, the attempts in all.
         """
-        total, kept = sum(self.lengths), set()
-        while (len(self.held) - self.held.count([])) * self.capacity - total >= self.capacity:
-            under = sorted((b for b in range(len(self.held)) if self.held[b] and self.free[b] and b not in kept),
+        total, stuck = sum(self.lengths), set()
+        for _ in range(20 * partners):
+            if (len(self.held) - self.held.count([])) * self.capacity - total < self.capacity:
+                break
+            under = sorted((b for b in range(len(self.held)) if self.held[b] and self.free[b]),
                            key=self.free.__getitem__, reverse=True)[:partners + 1]
-            if len(under) < 2:
+            a = next((b for b in under if b not in stuck), None)
+            if a is None:
                 break
-            a, others = under[0], under[1:]
-            while self.held[a] and any([self._better(a, b) for b in others if self.free[b] and self.free[a] >= self.free[b]]):
-                pass
-            if self.held[a]:
-                kept.add(a)
-                if len(kept) > partners:
-                    break
+            changed = False
+            for b in under:
+                while b != a and self.held[a] and self.free[a] >= self.free[b] > 0 and self._better(a, b):
+                    changed = True
+            stuck = set() if changed else stuck | {a}
 
 
 def _pack(capacity: int, step: int, open_below: float):
