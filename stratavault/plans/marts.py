@@ -125,14 +125,19 @@ def _key_row() -> F.Column:
     return F.col("key_resource_id").isNotNull() & (F.col("key_resource_id") == F.col("equipment_id"))
 
 
+def _hours(value):
+    """Sum of hours in the type the marts publish."""
+    return F.sum(value).cast("decimal(30,6)")
+
+
 def norm_measures(rows: DataFrame) -> DataFrame:
     """Per-work totals of the norm rows: deviation, key deviation, weight sum and the standard-resource flag."""
     key = _key_row()
     weight = F.when(key, F.col("productivity").cast("double") * F.col("actual_hours").cast("double"))
     totals = rows.withColumn("__w", weight).groupBy("hk_work").agg(
-        F.sum("norm_hours").alias("total_norm"), F.sum("actual_hours").alias("total_actual"),
-        F.sum(F.when(key, F.col("norm_hours"))).alias("key_norm"),
-        F.sum(F.when(key, F.col("actual_hours"))).alias("key_actual"),
+        _hours(F.col("norm_hours")).alias("total_norm"), _hours(F.col("actual_hours")).alias("total_actual"),
+        _hours(F.when(key, F.col("norm_hours"))).alias("key_norm"),
+        _hours(F.when(key, F.col("actual_hours"))).alias("key_actual"),
         F.sum("__w").alias("__wsum"),
         F.max(F.col("productivity").isNotNull() & (F.col("actual_hours") > 0)).alias("has_standard_resource"))
     return totals.select(

@@ -101,7 +101,7 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
                 .select(F.to_date("doc_ts").alias("day")).distinct())
         scope = days
         aw = active_works(vault, extra_work_cols=("unique_code",))
-        aw = aw.join(bounded(days).withColumnRenamed("day", "__day"), F.to_date("doc_ts") == F.col("__day"),
+        aw = aw.join(bounded(days).withColumnRenamed("day", "__day"), F.to_date("doc_ts").eqNullSafe(F.col("__day")),
                      "left_semi")
         recomputed = M.mart_downtime(vault, sites, works=aw)
     else:

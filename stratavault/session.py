@@ -41,12 +41,14 @@ def build_session(master: str | None = None, app_name: str = "stratavault", shuf
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the cluster's ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage. Only when it is unset (local runs, tests) a fresh local
-    folder is made and registered, so that ``DataFrame.checkpoint`` works too.
+    On a cluster this setting names shared storage. Where it is unset, local runs get a fresh local folder
+    (registered, so that ``DataFrame.checkpoint`` works too) and runs on a cluster fail.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all executors share")
         root = tempfile.mkdtemp(prefix="stratavault-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
