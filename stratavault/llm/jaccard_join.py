@@ -108,10 +108,15 @@ def _sets(shingle: int):
 
 
 def _may_link(percent: int) -> Column:
-    """Bounds that every linked pair meets: on the ratio of its sizes and on the short parities that differ."""
+    """Bounds that every linked pair meets in the first column it shares.
+
+    They hold for the ratio of its sizes, for the short parities that differ and for the overlap still possible: all
+    shared columns lie from the first one on, so neither row may have fewer columns left than the overlap needed.
+    """
     a, b = F.col("size_a"), F.col("size_b")
+    enough = F.least("left_a", "left_b") * (100 + percent) >= (a + b) * percent
     differ = sum((F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(4)), F.lit(0))
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+    return enough & (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
 
 
 def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -158,26 +163,29 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         .withColumn("row_id", F.monotonically_increasing_id()), "profiles")
     classes = profiles.where("n_shingles > 0").groupBy("signature").agg(F.min("row_id").alias("node"))
     nodes = profiles.join(classes.select(F.col("node").alias("row_id")), "row_id")
-    entries = nodes.select(F.explode("leading").alias("key"), F.col("row_id").alias("node"))
+    # ``left`` counts the columns of a row from this one on, in the order of columns.
+    entries = nodes.select(F.col("row_id").alias("node"), "n_shingles", F.posexplode("leading").alias("place", "key")).select(
+        "key", "node", (F.col("n_shingles") - F.col("place")).alias("left"))
     shared = entries.groupBy("key").agg(F.count("*").alias("together")).where("together > 1")
     met = saved(entries.join(shared, "key").join(
         profiles.select(F.col("row_id").alias("node"), "n_shingles", "short_parity"), "node"), "met")
 
     centrality = met.groupBy("node").agg(F.sum("together").alias("weight"))
     centres = (met.join(centrality, "node").groupBy("key")
-               .agg(F.max(F.struct("weight", "node", "n_shingles", "short_parity")).alias("c"))
+               .agg(F.max(F.struct("weight", "node", "n_shingles", "short_parity", "left")).alias("c"))
                .select("key", F.col("c.node").alias("centre"), F.col("c.n_shingles").alias("size_b"),
-                       F.col("c.short_parity").alias("parity_b")))
-    members = met.select("key", "node", F.col("n_shingles").alias("size_a"), F.col("short_parity").alias("parity_a"))
+                       F.col("c.short_parity").alias("parity_b"), F.col("c.left").alias("left_b")))
+    members = met.select("key", "node", F.col("n_shingles").alias("size_a"), F.col("short_parity").alias("parity_a"),
+                         F.col("left").alias("left_a"))
     tested = members.join(centres, "key").where("node <> centre").where(_may_link(percent)).select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     stars = saved(_linked(tested, profiles, texts, shingle, percent), "stars")
     heads = stars.select("a", "b").union(stars.select("b", "a")).groupBy("a").agg(F.min("b").alias("other")).select(
         F.col("a").alias("node"), F.least("a", "other").alias("head"))
     placed = met.join(heads, "node", "left").select(
-        "key", "node", "n_shingles", "short_parity", F.coalesce("head", "node").alias("head"))
-    x = placed.toDF("key", "a", "size_a", "parity_a", "head_a")
-    y = placed.toDF("key", "b", "size_b", "parity_b", "head_b")
+        "key", "node", "n_shingles", "short_parity", "left", F.coalesce("head", "node").alias("head"))
+    x = placed.toDF("key", "a", "size_a", "parity_a", "left_a", "head_a")
+    y = placed.toDF("key", "b", "size_b", "parity_b", "left_b", "head_b")
     others = (x.join(y, "key").where("a < b and head_a <> head_b").where(_may_link(percent))
               .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
     found = connected_components(stars.union(_linked(others, profiles, texts, shingle, percent)))
