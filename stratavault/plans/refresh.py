@@ -1,14 +1,15 @@
 """Incremental mart refresh: recompute only the changed scope of a mart and merge it into the stored rows.
 
 The scope is the journal for the journal mart, the work for the workload and norm marts and the day for the
-downtime mart. A key is in scope when any vault row it depends on was loaded after the mart's mark (satellites,
-blocks, links, and effectivity rows by load time or end date). Inputs are semi-joined to the scope before any
-ranking, so a refresh reads only the history of changed keys. When a lookup changed, the mart is rebuilt.
+downtime mart. A key is in scope when any vault row it depends on is new since the mart's last refresh. The work and
+journal marts semi-join their inputs to the scope before any ranking, so they rank only the history of changed keys.
+When a lookup changed, the mart is rebuilt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stratavault.operators.merge import replace_scope, sync_columns
 from stratavault.operators.measures import bounded
 from stratavault.plans import marts as M
-from stratavault.plans.business import active_works, changed_works
+from stratavault.plans.business import active_works
 from stratavault.plans.vault import Vault
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -30,19 +31,26 @@ def mart_mark(stored: DataFrame | None):
     return mark if mark is not None else EPOCH
 
 
-def _after(df: DataFrame, mark, with_end: bool = False):
-    w = F.lit(mark).cast("timestamp")
-    cond = F.col("loadts") > w
-    if with_end:
-        cond = cond | (F.col("end_date") > w)
-    return df.where(cond)
+def loaded_after(vault: Vault, mark) -> Vault:
+    """Rows of each vault table with a load time (or, for periods, an end) after ``mark``."""
+    def rows(name):
+        after = F.col("loadts") > F.lit(mark).cast("timestamp")
+        if name.startswith("esat_"):
+            after = after | (F.col("end_date") > F.lit(mark).cast("timestamp"))
+        return lambda: vault[name].where(after)
+    return Vault({name: rows(name) for name in vault.tables})
 
 
-def changed_work_scope(vault: Vault, mark) -> DataFrame:
-    """Works whose satellites, blocks, units, journal or links changed after ``mark``."""
-    links = (_after(vault["link_journal_work"], mark).select("hk_work")
-             .unionByName(_after(vault["link_work_equipment"], mark).select("hk_work")))
-    return changed_works(vault, mark).unionByName(links).distinct()
+def changed_work_scope(vault: Vault, changes: Vault) -> DataFrame:
+    """Works with a changed row in their satellites, blocks, periods or links, or in those of their journal or units."""
+    journals = (changes["sat_journal"].select("hk_journal").unionByName(changes["esat_journal_work"].select("hk_journal"))
+                .distinct())
+    units = changes["sat_equipment"].select("hk_link_work_equipment").distinct()
+    parts = [changes[t].select("hk_work") for t in ("sat_work", "msat_norm", "esat_work_equipment", "link_journal_work",
+                                                    "link_work_equipment")]
+    parts += [vault["link_journal_work"].join(journals, "hk_journal", "left_semi").select("hk_work"),
+              vault["link_work_equipment"].join(units, "hk_link_work_equipment", "left_semi").select("hk_work")]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def restrict_to_works(vault: Vault, works: DataFrame) -> Vault:
@@ -62,8 +70,12 @@ def restrict_to_works(vault: Vault, works: DataFrame) -> Vault:
 
 
 def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataFrame, rates: DataFrame,
-                 lookups_changed: bool = False) -> DataFrame:
-    """The whole mart after refreshing ``stored`` from ``vault``; equals a rebuild from the same vault."""
+                 lookups_changed: bool = False, changes: Vault | None = None) -> DataFrame:
+    """The whole mart after refreshing ``stored`` from ``vault``; equals a rebuild from the same vault.
+
+    ``changes`` holds the vault rows that are new to the mart. Without it they are the rows loaded after the mart's
+    greatest ``loaded_at``, which is right only if all feeds arrive in the order of their load times.
+    """
     builders = {
         "mart_journal": lambda v: M.mart_journal(v, sites),
         "mart_workload": lambda v: M.mart_workload(v, sites),
@@ -72,14 +84,14 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
     }
     if stored is None or lookups_changed:
         return builders[name](vault)
-    mark = mart_mark(stored)
+    changes = changes or loaded_after(vault, mart_mark(stored))
     if name == "mart_journal":
-        scope = _after(vault["sat_journal"], mark).select("hk_journal").distinct()
+        scope = changes["sat_journal"].select("hk_journal").distinct()
         tables = vault.tables.copy()
         tables["sat_journal"] = vault["sat_journal"].join(scope, "hk_journal", "left_semi")
         recomputed = M.mart_journal(Vault(tables), sites)
     elif name in ("mart_workload", "mart_norm_workload"):
-        scope = changed_work_scope(vault, mark)
+        scope = changed_work_scope(vault, changes)
         if name == "mart_workload":
             flags = M.normed_type_flag(vault)
             old = stored.select("operation_type", F.col("is_normed_type").alias("__old")).distinct()
@@ -95,7 +107,7 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
         else:
             recomputed = M.mart_norm_workload(restrict_to_works(vault, scope), sites, rates)
     elif name == "mart_downtime":
-        works = changed_work_scope(vault, mark)
+        works = changed_work_scope(vault, changes)
         journals = vault["link_journal_work"].join(works, "hk_work", "left_semi").select("hk_journal")
         days = (vault["sat_journal"].join(journals, "hk_journal", "left_semi")
                 .select(F.to_date("doc_ts").alias("day")).distinct())

@@ -78,7 +78,9 @@ def stage_once(spark: SparkSession, staged: dict[str, DataFrame], store: TableSt
 
 
 def read_vault(store: TableStore, mapping: Mapping) -> Vault:
-    return Vault({name: store.read(name) for name in mapping.tables if store.exists(name)})
+    """The stored vault, with the load runs it holds (listed first, so later runs are never taken as read)."""
+    runs = {name: store.runs(name) for name in mapping.tables if store.exists(name)}
+    return Vault({name: store.read(name) for name in runs}, runs)
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,44 +121,61 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], store: Table
 def build_and_publish_marts(spark: SparkSession, vault: Vault, sites: DataFrame, rates: DataFrame,
                             store: TableStore, checked_at=None, strict_keys: bool = False) -> DataFrame:
     report = publish_marts(spark, build_marts(vault, sites, rates), store, checked_at, strict_keys)
-    save_lookup_fingerprints(spark, store, {"sites": sites, "norm_rates": rates})
+    inputs = _inputs(vault, {"sites": sites, "norm_rates": rates})
+    for mart in MART_KEYS:
+        save_inputs(spark, store, mart, inputs)
     return report
 
 
-def save_lookup_fingerprints(spark: SparkSession, store: TableStore, lookups: dict[str, DataFrame]) -> None:
-    """Remember the lookups a mart build used, so a later refresh can tell whether they changed."""
+def _inputs(vault: Vault | None, lookups: dict[str, DataFrame]) -> set[tuple[str, str]]:
+    """What a mart is built from: each vault table with its load runs, and each lookup with its fingerprint."""
     from stratavault.plans.refresh import lookup_fingerprint
-    rows = [(name, *[str(v) for v in lookup_fingerprint(df)]) for name, df in lookups.items()]
-    store.write_version("lookup_fingerprints", spark.createDataFrame(
-        rows, "lookup string, n string, s1 string, s2 string, s3 string"))
+    runs = vault.runs.items() if vault else ()
+    return ({(table, run) for table, ids in runs for run in ids}
+            | {(name, "-".join(map(str, lookup_fingerprint(df)))) for name, df in lookups.items()})
 
 
-def lookups_changed(store: TableStore, lookups: dict[str, DataFrame]) -> bool:
-    from stratavault.plans.refresh import lookup_fingerprint
-    saved = store.read_version("lookup_fingerprints")
-    if saved is None:
-        return True
-    before = {r["lookup"]: (r["n"], r["s1"], r["s2"], r["s3"]) for r in saved.collect()}
-    return any(before.get(name) != tuple(str(v) for v in lookup_fingerprint(df)) for name, df in lookups.items())
+def save_inputs(spark: SparkSession, store: TableStore, mart: str, inputs: set[tuple[str, str]]) -> None:
+    """Remember what ``mart`` was built from, so that its next refresh finds what is new in each input."""
+    store.write_version(f"{mart}_inputs", spark.createDataFrame(sorted(inputs), "input string, version string").coalesce(1))
+
+
+def saved_inputs(store: TableStore, mart: str) -> set[tuple[str, str]]:
+    saved = store.read_version(f"{mart}_inputs")
+    return set() if saved is None else {(r["input"], r["version"]) for r in saved.collect()}
+
+
+def must_rebuild(seen: set[tuple[str, str]], now: set[tuple[str, str]], lookups) -> bool:
+    """A lookup changed, or runs that the mart was built from are gone (a repaired or compacted table)."""
+    return not seen <= now or any(name in lookups for name, _ in now - seen)
 
 
 def refresh_marts(spark: SparkSession, store: TableStore, vault: Vault, sites: DataFrame, rates: DataFrame,
                   names=tuple(MART_KEYS)) -> dict[str, DataFrame]:
-    """Refresh stored marts from the current vault: changed scope only, or a rebuild when a lookup changed.
+    """Refresh stored marts from the current stored vault: changed scope only, or a rebuild when a lookup changed.
 
-    Each refreshed mart is written as a new version and readers are switched to it; the freshness view is
-    published again over the new versions.
+    Each mart remembers the load runs of every vault table and the lookups it was built from. Rows of later runs are
+    its changes, whatever their load times, so a feed that arrives behind the others is not missed, and marts may be
+    refreshed in separate runs. Each refreshed mart is written as a new version and readers are switched to it; the
+    freshness view is published again over the new versions.
     """
     from stratavault.plans.refresh import refresh_mart
     lookups = {"sites": sites, "norm_rates": rates}
-    rebuild = lookups_changed(store, lookups)
+    now = _inputs(vault, lookups)
     out = {}
     for name in names:
-        new = refresh_mart(name, store.read_version(name), vault, sites, rates, lookups_changed=rebuild)
-        target = store.write_version(name, new, partition_by=("day",) if name == "mart_downtime" else ())
-        out[name] = spark.read.parquet(target).select(*new.columns)
+        seen = saved_inputs(store, name)
+        rebuild = not seen or must_rebuild(seen, now, lookups)
+        if seen == now:
+            out[name] = store.read_version(name)
+        else:
+            changes = None if rebuild else Vault(
+                {t: store.read_except(t, {run for table, run in seen if table == t}) for t in vault.runs})
+            new = refresh_mart(name, store.read_version(name), vault, sites, rates, rebuild, changes)
+            target = store.write_version(name, new, partition_by=("day",) if name == "mart_downtime" else ())
+            out[name] = spark.read.parquet(target).select(*new.columns)
+            save_inputs(spark, store, name, now)
         out[name].createOrReplaceTempView(name)
-    save_lookup_fingerprints(spark, store, lookups)
     freshness({n: store.read_version(n) for n in MART_KEYS if store.current_version(n)}).createOrReplaceTempView(
         "freshness_report")
     return out

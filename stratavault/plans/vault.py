@@ -73,8 +73,9 @@ class _LazyTables(dict):
 class Vault:
     """Vault tables by name; each is a DataFrame computed from staged feeds on first use, or read from storage."""
 
-    def __init__(self, tables):
+    def __init__(self, tables, runs: dict[str, list[str]] | None = None):
         self.tables = _LazyTables(tables)
+        self.runs = runs or {}    # stored tables: the load runs that these DataFrames hold
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

@@ -73,6 +73,11 @@ class TableStore:
         return (self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
                 .where(F.col(RUN_COLUMN) == F.lit(run_id)).drop(RUN_COLUMN))
 
+    def read_except(self, name: str, runs: set[str]) -> DataFrame:
+        """Rows appended by all runs but ``runs``; only the folders of those other runs are read."""
+        df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        return df.where(~F.col(RUN_COLUMN).cast("string").isin(*sorted(runs))).drop(RUN_COLUMN) if runs else df.drop(RUN_COLUMN)
+
     def read_or_none(self, name: str, before_run: str | None = None) -> DataFrame | None:
         runs = [r for r in self.runs(name) if before_run is None or r < before_run]
         if not runs:

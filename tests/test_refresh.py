@@ -3,19 +3,19 @@
 from pyspark.sql import functions as F
 
 from stratavault.operators.merge import replace_scope
-from stratavault.plans.runs import lookups_changed, save_lookup_fingerprints
+from stratavault.plans.refresh import lookup_fingerprint
+from stratavault.plans.runs import build_and_publish_marts, load_vault, read_vault, refresh_marts
+from stratavault.plans.worksite import worksite_mapping
 from stratavault.session import new_work_dir
 from stratavault.sources.tables import TableStore
 
 
-def test_lookup_change_is_detected_regardless_of_row_order(spark):
-    store = TableStore(spark, new_work_dir(spark, "fingerprints"))
+def test_lookup_fingerprint_ignores_row_order(spark):
     sites = spark.createDataFrame([(1, "A", True, "a"), (2, "B", None, None)],
                                   "site_id long, name string, is_active boolean, alias string")
-    assert lookups_changed(store, {"sites": sites})          # nothing saved yet
-    save_lookup_fingerprints(spark, store, {"sites": sites})
-    assert not lookups_changed(store, {"sites": sites.orderBy(F.col("site_id").desc())})
-    assert lookups_changed(store, {"sites": sites.withColumn("is_active", F.lit(True))})
+    saved = lookup_fingerprint(sites)
+    assert lookup_fingerprint(sites.orderBy(F.col("site_id").desc())) == saved
+    assert lookup_fingerprint(sites.withColumn("is_active", F.lit(True))) != saved
 
 
 def test_replace_scope_drops_the_whole_scope_including_null_keys(spark):
@@ -97,3 +97,45 @@ def test_idle_is_charged_in_full_to_each_site(spark):
     got = sorted((r.site_id, float(r.site_hours), float(r.unit_hours), float(r.idle_hours))
                  for r in shift_idle_hours(vault, sites).collect())
     assert got == [(1, 3.0, 7.0, 3.0), (2, 4.0, 7.0, 3.0)]
+
+
+def _warehouse(spark):
+    """One made-up journal without a date, its work and one unit; equipment for an earlier day arrives later."""
+    import datetime as dt
+    import decimal
+
+    t8, t10 = dt.datetime(2025, 5, 8), dt.datetime(2025, 5, 10)
+    feeds = {
+        "journal_feed": _feed(spark, "journal_feed", [dict(
+            id=1, recsource="docs", loadts=t10, journal_id="j1", is_posted=True, is_deleted=False,
+            shift_name="Дневная смена", activity_name="Site A")]),
+        "work_feed": _feed(spark, "work_feed", [dict(
+            id=1, recsource="docs", loadts=t10, journal_id="j1", work_id="w1", is_deleted=False)]),
+        "norm_feed": _feed(spark, "norm_feed", []),
+        "equipment_feed": _feed(spark, "equipment_feed", [dict(
+            id=1, recsource="docs", loadts=dt.datetime(2025, 5, 7), work_id="w1", equipment_id="u1",
+            hours=decimal.Decimal(3))])}
+    later = dict(feeds, equipment_feed=feeds["equipment_feed"].union(_feed(spark, "equipment_feed", [dict(
+        id=2, recsource="docs", loadts=t8, work_id="w1", equipment_id="u1", hours=decimal.Decimal(5))])))
+    sites = spark.createDataFrame([(1, "S1", "Site one", True, "Site A")],
+                                  "site_id long, code string, name string, is_active boolean, alias string")
+    rates = spark.createDataFrame([], "operation_type string, resource_code string, rate_version int, productivity "
+                                      "decimal(20,6), resource_count decimal(20,6), load decimal(20,6), unit string, "
+                                      "work_group string")
+    mapping, store = worksite_mapping(), TableStore(spark, new_work_dir(spark, "refresh-test"))
+    load_vault(spark, feeds, mapping, store, "r1")
+    build_and_publish_marts(spark, read_vault(store, mapping), sites, rates, store)
+    return mapping, store, later, sites, rates
+
+
+def test_refresh_takes_a_feed_that_arrives_behind_the_others_and_each_mart_notices_new_lookups(spark):
+    mapping, store, later, sites, rates = _warehouse(spark)
+    load_vault(spark, later, mapping, store, "r2")
+    got = refresh_marts(spark, store, read_vault(store, mapping), sites, rates, ["mart_workload", "mart_downtime"])
+    assert [int(r.hours) for r in got["mart_workload"].collect()] == [5]
+    assert [(r.day, int(r.worked_hours), int(r.idle_hours)) for r in got["mart_downtime"].collect()] == [(None, 5, 5)]
+
+    renamed = sites.withColumn("name", F.lit("Site two"))
+    for mart in ("mart_workload", "mart_journal", "mart_downtime"):      # one run for each
+        got = refresh_marts(spark, store, read_vault(store, mapping), renamed, rates, [mart])
+        assert [r.site_name for r in got[mart].collect()] == ["Site two"]
