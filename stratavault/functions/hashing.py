@@ -84,7 +84,11 @@ def hash_key(keys: list[Column], config: HashConfig = DEFAULT) -> Column:
     return F.sha1(F.concat_ws(config.separator, F.lit(config.collision_code), *keys))
 
 
+def attribute_text(col: Column, dtype: T.DataType, config: HashConfig = DEFAULT) -> Column:
+    """An attribute as hashdiffs see it: trimmed text, NULL as the null token."""
+    return F.coalesce(_trim_spaces(canonical_text(col, dtype)), F.lit(config.null_token))
+
+
 def hash_diff(attrs: list[tuple[Column, T.DataType]], config: HashConfig = DEFAULT) -> Column:
     """SHA-1 hashdiff over attributes in the given order; case is kept, NULL becomes the null token."""
-    parts = [F.coalesce(_trim_spaces(canonical_text(c, t)), F.lit(config.null_token)) for c, t in attrs]
-    return F.sha1(F.concat_ws(config.separator, *parts))
+    return F.sha1(F.concat_ws(config.separator, *(attribute_text(c, t, config) for c, t in attrs)))

@@ -420,3 +420,16 @@ def equipment_hours_anomalies(spark: SparkSession, data_dir: str, shift_hours: f
     return (eq.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("hk_link_work_equipment", "hk_work", "bk_equipment", "resource_name", "hours", "reason",
                     "loadts"))
+
+
+def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attribute of which journal, work, unit-on-work or supply record changed when, from what to what."""
+    from stratavault.plans import audits
+    vault = _vault(spark, data_dir, ("journal_feed", "work_feed", "equipment_feed", "supply_feed"))
+    return audits.attribute_change_log(vault, MAPPING, ("sat_journal", "sat_work", "sat_equipment", "sat_supply"))
+
+
+def works_missing_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known work without a row in the workload mart, with the reason."""
+    from stratavault.plans import audits
+    return audits.works_missing_from_mart(_vault(spark, data_dir), _lookups(spark, data_dir)[0])
