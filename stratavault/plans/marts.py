@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratavault.functions.text import short_name
 from stratavault.operators import current as cur
-from stratavault.operators.measures import (bounded, first_by, idle_hours, join_null_safe, pct_gap, round_half_away,
+from stratavault.operators.measures import (first_by, idle_hours, join_null_safe, pct_gap, round_half_away,
                                             shared)
 from stratavault.plans.business import (EQUIPMENT_CONTEXT, JOURNAL_CONTEXT, WORK_CONTEXT, active_equipment,
                                         active_works, current_valid_journals)
@@ -35,10 +35,9 @@ RATE_VERSIONS = {"Версия 01.01.2022": 3, "Версия 01.10.2025": 4}
 
 
 def active_sites(sites: DataFrame) -> DataFrame:
-    """Active site rows by alias (one row per site and alias), proven small before broadcasting."""
-    return bounded(sites.where(F.col("is_active").eqNullSafe(True))
-                   .select("site_id", F.col("code").alias("site_code"), F.col("name").alias("site_name"),
-                           F.col("alias")))
+    """Active site rows by alias (one row per site and alias)."""
+    return sites.where(F.col("is_active").eqNullSafe(True)).select(
+        "site_id", F.col("code").alias("site_code"), F.col("name").alias("site_name"), "alias")
 
 
 def with_site(df: DataFrame, sites: DataFrame) -> DataFrame:
@@ -115,8 +114,8 @@ def norm_rows(vault, sites: DataFrame, rates: DataFrame, works: DataFrame | None
     for label, v in reversed(list(RATE_VERSIONS.items())):
         version = F.when(F.col("form_version_name") == label, F.lit(v)).otherwise(version)
     rows = rows.withColumn("rate_version", version)
-    r = bounded(rates.select("operation_type", "resource_code", "rate_version", "productivity", "resource_count",
-                             "load", F.col("unit"), "work_group"))
+    r = rates.select("operation_type", "resource_code", "rate_version", "productivity", "resource_count", "load", "unit",
+                     "work_group")
     rows = rows.join(r, ["operation_type", "resource_code", "rate_version"], "left")
     return rows
 
@@ -195,7 +194,9 @@ def unit_day_rows(vault, sites: DataFrame, settings: DowntimeSettings = Downtime
     rows = with_site(eq.withColumnRenamed("loadts", "__eq_ts").join(aw, "hk_work"), sites)
     shift = (F.when(F.col("shift_name").startswith(settings.day_shift_prefix), F.lit(1))
              .when(F.col("shift_name").startswith(settings.night_shift_prefix), F.lit(2)))
-    return shared(rows.withColumn("day", F.to_date("doc_ts")).withColumn("shift", shift.cast("int")))
+    return shared(rows.select(
+        "site_id", "site_name", "resource_name", "resource_code", "bk_equipment", "hk_work", "hk_link_work_equipment",
+        "unique_code", "hours", F.to_date("doc_ts").alias("day"), shift.cast("int").alias("shift"), "__eq_ts", "loaded_at"))
 
 
 def unit_idle(rows: DataFrame, settings: DowntimeSettings = DowntimeSettings()) -> DataFrame:

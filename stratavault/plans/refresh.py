@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavault.operators.merge import replace_scope, sync_columns
-from stratavault.operators.measures import bounded
 from stratavault.plans import marts as M
 from stratavault.plans.business import active_works
 from stratavault.plans.vault import Vault
@@ -113,7 +112,7 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
                 .select(F.to_date("doc_ts").alias("day")).distinct())
         scope = days
         aw = active_works(vault, extra_work_cols=("unique_code",))
-        aw = aw.join(bounded(days).withColumnRenamed("day", "__day"), F.to_date("doc_ts").eqNullSafe(F.col("__day")),
+        aw = aw.join(days.withColumnRenamed("day", "__day"), F.to_date("doc_ts").eqNullSafe(F.col("__day")),
                      "left_semi")
         recomputed = M.mart_downtime(vault, sites, works=aw)
     else:
