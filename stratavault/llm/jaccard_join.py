@@ -180,15 +180,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     tested = members.join(centres, "key").where("node <> centre").where(_may_link(percent)).select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     stars = saved(_linked(tested, profiles, texts, shingle, percent), "stars")
-    heads = stars.select("a", "b").union(stars.select("b", "a")).groupBy("a").agg(F.min("b").alias("other")).select(
-        F.col("a").alias("node"), F.least("a", "other").alias("head"))
+    heads = connected_components(stars)
     placed = met.join(heads, "node", "left").select(
-        "key", "node", "n_shingles", "short_parity", "left", F.coalesce("head", "node").alias("head"))
+        "key", "node", "n_shingles", "short_parity", "left", F.coalesce("component", "node").alias("head"))
     x = placed.toDF("key", "a", "size_a", "parity_a", "left_a", "head_a")
     y = placed.toDF("key", "b", "size_b", "parity_b", "left_b", "head_b")
     others = (x.join(y, "key").where("a < b and head_a <> head_b").where(_may_link(percent))
               .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-    found = connected_components(stars.union(_linked(others, profiles, texts, shingle, percent)))
+    found = connected_components(heads.toDF("a", "b").union(_linked(others, profiles, texts, shingle, percent)))
 
     rows = (profiles.drop("leading", "parity", "short_parity").join(classes, "signature", "left").join(found, "node", "left")
                .withColumn("group", F.coalesce("component", "node", "row_id")))
