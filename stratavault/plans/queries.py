@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from stratavault.functions.hashing import business_key, hash_diff, hash_key
 from stratavault.operators import current as cur
-from stratavault.operators.ghost import with_ghost
+from stratavault.operators.ghost import missing_ghost
 from stratavault.plans.vault import Vault, stage
 from stratavault.plans.worksite import worksite_mapping
-from stratavault.session import configure
+from stratavault.session import configure, new_work_dir
 from stratavault.sources.landing import FEEDS, read_feeds, read_lookups, read_table
+from stratavault.sources.tables import TableStore, new_run_id
 
 MAPPING = worksite_mapping()
 
@@ -79,11 +80,19 @@ def hash_diff_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- vault loaders (initial load of one table) --------------------------------------------------------------------
 
+def _load(spark: SparkSession, data_dir: str, table: str, location: str | None) -> tuple[TableStore, str]:
+    from stratavault.plans.runs import load_vault
+    store, run_id = TableStore(spark, location or new_work_dir(spark, "vault")), new_run_id()
+    load_vault(spark, _feeds(spark, data_dir, MAPPING.tables[table].feeds), MAPPING, store, run_id, tables=(table,))
+    return store, run_id
+
+
 def _load_query(table: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _table(spark, data_dir, table)
+    def run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+        store, run_id = _load(spark, data_dir, table, location)
+        return store.read_run(table, run_id)
     run.__name__ = f"load_{table}"
-    run.__doc__ = f"Initial load of {table} from its staged feeds: the rows the first run appends."
+    run.__doc__ = f"Load {table} into ``location`` (a fresh folder by default) and return the rows this run appended."
     return run
 
 
@@ -108,9 +117,11 @@ load_esat_journal_work = _load_query("esat_journal_work")
 load_esat_work_equipment = _load_query("esat_work_equipment")
 
 
-def hub_work_with_ghost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work hub plus one placeholder row with the all-zero key."""
-    return with_ghost(_table(spark, data_dir, "hub_work"))
+def hub_work_with_ghost(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the work hub, insert one placeholder row with the all-zero key unless it is there, and return the hub."""
+    store, _ = _load(spark, data_dir, "hub_work", location)
+    store.append("hub_work", missing_ghost(store.read("hub_work")), new_run_id())
+    return store.read("hub_work")
 
 
 # -- current state ------------------------------------------------------------------------------------------------

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from stratavault.functions.hashing import DEFAULT, HashConfig
 from stratavault.operators.quality import freshness
-from stratavault.plans.mapping import Mapping
+from stratavault.operators.satellites import high_water_mark
+from stratavault.plans.mapping import Mapping, TableSpec
 from stratavault.plans.marts import MART_KEYS, build_marts
 from stratavault.plans.vault import Vault, load_table, stage_all
 from stratavault.sources.landing import quarantined
-from stratavault.sources.tables import TableStore, new_run_id
+from stratavault.sources.tables import TableStore, new_run_id, temporary_store
+
+KEY_KINDS = ("hub", "link")
 
 
 def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dict[str, object]:
@@ -42,8 +45,8 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
                config: HashConfig = DEFAULT, threads: int = 4) -> DataFrame:
     """Append to every selected vault table what the offered landing rows add, and report ``appended`` per table.
 
-    Each selected feed is staged once. A missing or empty table gets an initial load; otherwise each loader applies
-    its incremental rule (anti-join for hubs and links, strict high-water mark for satellites). Tables are written
+    A missing or empty table gets an initial load; otherwise each loader applies its incremental rule (anti-join for
+    hubs and links, strict high-water mark for satellites), and history already loaded is not staged again. Tables are written
     in dependency order (hubs, links, satellites, multi-active and effectivity satellites), each as one action.
     Rows without a load time are written to the ``quarantine`` table instead. ``tables`` limits the run to some
     tables.
@@ -52,29 +55,56 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     selected = [f for f in mapping.feeds() if f in feeds and (feed_names is None or f in feed_names)]
     bad = quarantined({f: feeds[f] for f in selected})
     store.append("quarantine", bad, run_id, sort_by=("feed", "id"), count=False)
-    staged = stage_once(spark, stage_all({f: feeds[f] for f in selected}, mapping, config), store, run_id, threads)
-    def task(spec):
-        def run():
-            stored = store.read_or_none(spec.name, before_run=run_id)
-            return store.append(spec.name, load_table(spec, staged, stored, config), run_id)
-        return run
-
     specs = [s for s in mapping.tables_of(kinds, selected) if tables is None or s.name in tables]
-    done = run_in_phases([(s.name, s.kind, task(s)) for s in specs], threads)
+    stored = {s.name: store.read_or_none(s.name, before_run=run_id) for s in specs}
+    staged = stage_all({f: feeds[f] for f in selected}, mapping, config)
+    with temporary_store(spark, store.root) as stage_store:
+        keys, history = stage_once(staged, specs, stored, stage_store, run_id, threads)
+
+        def task(spec):
+            rows = keys if spec.kind in KEY_KINDS else history
+            return lambda: store.append(spec.name, load_table(spec, rows, stored[spec.name], config), run_id)
+
+        done = run_in_phases([(s.name, s.kind, task(s)) for s in specs], threads)
     return spark.createDataFrame([(s.name, done[s.name]) for s in specs], "table_name string, appended long")
 
 
-def stage_once(spark: SparkSession, staged: dict[str, DataFrame], store: TableStore, run_id: str,
-               threads: int = 4) -> dict[str, DataFrame]:
-    """Write each staged feed once (keys and hashdiffs computed a single time) and read it back for the loaders.
+def _mark(spec: TableSpec, stored: DataFrame | None):
+    """Load time up to which a satellite has its rows."""
+    return high_water_mark(stored.where("end_date is null") if stored is not None and spec.kind == "esat" else stored)
+
+
+def stage_once(staged: dict[str, DataFrame], specs: list[TableSpec], stored: dict[str, DataFrame | None],
+               stage_store: TableStore, run_id: str, threads: int = 4) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """What hubs and links read of each staged feed, and what its satellites read.
 
-    Several loaders read the same feed; reading the written stage lets each prune to its own columns instead of
-    hashing the landing rows again, and cuts the lineage in front of the loaders.
+    Satellites get only rows above the lowest of their marks. Hubs and links get all rows, since late ones may bring new
+    keys; beside stored satellites they read their few columns straight from the landing feed. Rows that several
+    tables read are written once, so that keys and hashdiffs are computed a single time.
     """
-    def task(feed, df):
-        return lambda: store.append(f"stage_{feed}", df, run_id, count=False)
-    run_in_phases([(f, "stage", task(f, df)) for f, df in staged.items()], threads)
-    return {f: store.read_run(f"stage_{f}", run_id) for f in staged}
+    def mark(spec):
+        return lambda: _mark(spec, stored[spec.name])
+
+    marks = run_in_phases([(s.name, "mark", mark(s)) for s in specs if s.kind not in KEY_KINDS], threads)
+    keys, history, tasks = dict(staged), dict(staged), []
+    for feed, df in staged.items():
+        readers = [s for s in specs if feed in s.feeds]
+        found = [marks[s.name] for s in readers if s.name in marks]
+        loaded = bool(found) and None not in found
+        if loaded:
+            history[feed] = df.where(F.col("loadts") > F.lit(min(found)))
+        if (len(found) if loaded else len(readers)) > 1:
+            tasks.append((feed, loaded))
+
+    def write(feed):
+        return lambda: stage_store.append(feed, history[feed], run_id, count=False)
+
+    run_in_phases([(feed, "stage", write(feed)) for feed, _ in tasks], threads)
+    for feed, loaded in tasks:
+        history[feed] = stage_store.read_run(feed, run_id)
+        if not loaded:
+            keys[feed] = history[feed]
+    return keys, history
 
 
 def read_vault(store: TableStore, mapping: Mapping) -> Vault:

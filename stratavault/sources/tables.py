@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,17 @@ def _local(path: str) -> str | None:
     return path
 
 
+@contextmanager
+def temporary_store(spark: SparkSession, root: str):
+    """A store in a new folder under ``root``, which is removed at the end."""
+    store = TableStore(spark, f"{root}/stage-{uuid.uuid4().hex}")
+    try:
+        yield store
+    finally:
+        fs, made = store._fs_path(store.root)
+        fs.delete(made, True)
+
+
 class TableStore:
     """A folder of tables: ``<root>/<name>/load_id=<run>/part-*.parquet``."""
 

@@ -3,6 +3,7 @@
 import pytest
 
 from stratavault.plans import queries
+from stratavault.plans.vault import load_table
 
 JOBS = ["stage_equipment", "load_hub_work", "load_sat_work", "load_msat_norm", "load_esat_work_equipment",
         "active_works", "active_equipment", "mart_journal", "mart_workload", "mart_norm_workload", "mart_downtime",
@@ -11,7 +12,12 @@ JOBS = ["stage_equipment", "load_hub_work", "load_sat_work", "load_msat_norm", "
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_python_udf_or_cartesian_product(spark, data_root, name):
-    df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
+    data_dir = f"{data_root}/sf0.001"
+    if name.startswith("load_"):   # these jobs write their table, so the plan is that of the loader
+        spec = queries.MAPPING.tables[name.removeprefix("load_")]
+        df = load_table(spec, queries._staged(spark, data_dir, spec.feeds))
+    else:
+        df = getattr(queries, name)(spark, data_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name}: {node}"

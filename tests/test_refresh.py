@@ -1,13 +1,17 @@
-"""Mart refresh helpers: lookup fingerprints decide a rebuild; scope replacement is null-safe."""
+"""Vault runs stage only new history; lookup fingerprints decide a mart rebuild; scope replacement is null-safe."""
+
+import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from stratavault.operators.merge import replace_scope
 from stratavault.plans.refresh import lookup_fingerprint
-from stratavault.plans.runs import build_and_publish_marts, load_vault, read_vault, refresh_marts
+from stratavault.plans.runs import build_and_publish_marts, load_vault, read_vault, refresh_marts, stage_once
+from stratavault.plans.vault import stage_all
 from stratavault.plans.worksite import worksite_mapping
 from stratavault.session import new_work_dir
-from stratavault.sources.tables import TableStore
+from stratavault.sources.tables import TableStore, temporary_store
 
 
 def test_lookup_fingerprint_ignores_row_order(spark):
@@ -139,3 +143,24 @@ def test_refresh_takes_a_feed_that_arrives_behind_the_others_and_each_mart_notic
     for mart in ("mart_workload", "mart_journal", "mart_downtime"):      # one run for each
         got = refresh_marts(spark, store, read_vault(store, mapping), renamed, rates, [mart])
         assert [r.site_name for r in got[mart].collect()] == ["Site two"]
+
+
+def test_second_run_stages_no_loaded_history_but_takes_late_keys(spark):
+    # made-up works: the second run offers the first one again, a late one and a new one
+    work = dict(recsource="docs", journal_id="j1", is_deleted=False)
+    first = _feed(spark, "work_feed", [dict(work, id=1, loadts=dt.datetime(2025, 5, 2), work_id="w1")])
+    both = first.union(_feed(spark, "work_feed", [dict(work, id=2, loadts=dt.datetime(2025, 5, 1), work_id="late"),
+                                                  dict(work, id=3, loadts=dt.datetime(2025, 5, 3), work_id="w3")]))
+    mapping, store = worksite_mapping(), TableStore(spark, new_work_dir(spark, "staging-test"))
+    load_vault(spark, {"work_feed": first}, mapping, store, "r1")
+
+    specs = mapping.tables_of(None, ["work_feed"])
+    with temporary_store(spark, store.root) as stage_store:
+        keys, history = stage_once(stage_all({"work_feed": both}, mapping), specs,
+                                   {s.name: store.read_or_none(s.name) for s in specs}, stage_store, "r2")
+        assert [r.bk_work for r in history["work_feed"].collect()] == ["w3"]
+        assert sorted(r.bk_work for r in keys["work_feed"].collect()) == ["late", "w1", "w3"]
+    for run, counts in (("r2", (2, 2, 1, 2)), ("r3", (0, 0, 0, 0))):
+        got = {r.table_name: r.appended for r in load_vault(spark, {"work_feed": both}, mapping, store, run).collect()}
+        assert got == dict(zip(("hub_work", "link_journal_work", "sat_work", "esat_journal_work"), counts))
+    assert not [name for name in os.listdir(store.root.removeprefix("file:")) if name.startswith("stage")]
