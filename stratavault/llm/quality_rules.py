@@ -1,14 +1,17 @@
 """Quality rules whose thresholds keep the risk of rejecting good documents below a limit.
 
 Each rule rejects documents whose value lies above a cutoff. On labelled good documents the exact binomial distribution
-tells how likely so few rejections would be if a cutoff's true rate of false rejections were above the limit. A cutoff is
-taken only when that is less likely than the error level, divided by the number of all tests made (Bonferroni), so with
-the chosen confidence every cutoff of every stratum keeps its limit at once.
+tells how likely so few rejections would be if the true rate of false rejections were above the limit. All rules of a
+language are tested together, along one fixed path from loose to strict cutoffs. The first step that can't be proven ends
+the path of its rule, so the steps before it need no share of the error level (fixed-sequence testing), and a language
+needs few labels. With the chosen confidence the rules of every language keep the limit at once.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from stratavault.llm.tables import saved
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
-#: Rules by name: the value that should not be large, as SQL over the measures, and the cutoffs tried.
+#: Rules by name: the value that should not be large, as SQL over the measures, and the cutoffs tried, as many for each.
 RULES = {
     "symbols": ("n_symbols / n_words", [0.02 * 1.25 ** i for i in range(20)]),
     "repeated_lines": ("n_dup_lines / n_words", [0.002 * 1.35 ** i for i in range(20)]),
@@ -71,22 +74,59 @@ def _at_most(found: Column, n: Column, rate: float) -> Column:
     return F.when(found >= n * rate, F.lit(1.0)).otherwise(total)
 
 
+def _strictest_steps(kinds: Column, n: Column, steps: int, most_rejected: float, error: float) -> Column:
+    """For each rule the number of its strictest proven cutoff, or ``steps`` without any, as an array.
+
+    ``kinds`` lists the kinds of good documents: ``passed``, with how many of a rule's ``steps`` cutoffs lie below the
+    value, and ``count``, the number of such documents. ``n`` is the number of all.
+
+    The rules take turns, each going one cutoff further. A step fails if it isn't proven or if its rule alone rejects more
+    than an equal part of the limit. That rule stays where it is and the others go on, so a rule that doesn't suit a
+    language neither holds up the rest nor uses up what they may reject. What follows depends on which step failed. Each of
+    these branches has its own share of the error level: with ``t`` steps in all there are at most ``t ** k / k!`` branches
+    after ``k`` failures, and at 0.9 / (10 t) ** k each their shares add up to less than 1.
+    """
+    rules = range(len(RULES))
+
+    def rejected(test) -> Column:
+        return F.aggregate(kinds, F.lit(0).cast("long"), lambda total, k: total + F.when(test(k.passed), k["count"]).otherwise(0))
+
+    def turn(state: Column, t: Column) -> Column:
+        tried = [F.when(t.rule == r, t.step).otherwise(F.get(state.at, F.lit(r))) for r in rules]
+        alone = rejected(lambda passed: F.get(passed, t.rule) > t.step)
+        together = rejected(lambda passed: reduce(or_, (F.get(passed, F.lit(r)) > tried[r] for r in rules)))
+        proven = (alone * len(rules) <= n * most_rejected) & (_at_most(together, n, most_rejected) <= state.level)
+        # An array of one, so that the answer is found once for all fields.
+        after = F.get(F.transform(F.array(proven), lambda yes: F.struct(
+            F.when(yes, F.array(*tried)).otherwise(state.at).alias("at"),
+            F.when(yes, state.ended).otherwise(F.array_append(state.ended, t.rule)).alias("ended"),
+            F.when(yes, state.level).otherwise(state.level / (10 * steps * len(rules))).alias("level"))), F.lit(0))
+        return F.when(F.array_contains(state.ended, t.rule), state).otherwise(after)
+
+    turns = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(i).alias("step")) for i in range(steps - 1, -1, -1) for r in rules])
+    start = F.struct(F.array(*[F.lit(steps) for _ in rules]).alias("at"), F.array().cast("array<int>").alias("ended"),
+                     F.lit(0.9 * error).alias("level"))
+    return F.aggregate(turns, start, turn, lambda state: state.at)
+
+
 def risk_controlled_cutoffs(good: DataFrame, most_rejected: float, error: float) -> DataFrame:
-    """For each stratum and rule the strictest cutoff that is proven to reject few enough of ``good``.
+    """For each stratum a column per rule with the strictest cutoff proven to reject few enough of ``good``.
 
-    ``good`` holds measures of documents known to be good. The limit ``most_rejected`` is shared among the rules, so all
-    rules of a stratum together keep it with probability 1 - ``error`` over all strata. Without enough documents to prove
-    any cutoff, a rule has none for that stratum.
+    ``good`` holds measures of documents known to be good. All rules of a stratum together reject at most the share
+    ``most_rejected`` of such documents, with probability 1 - ``error`` over all strata. A rule without a proven cutoff has
+    NULL. A stratum needs ``log(error / strata) / log(1 - most_rejected)`` good documents or a few more for any cutoff;
+    those that could prove nothing even on their own take no share of the error.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(f"double({value})").alias("value"),
-                                          F.array(*map(F.lit, cutoffs)).alias("cutoffs"))
-                                 for name, (value, cutoffs) in RULES.items()])).alias("r")
-    tried = good.where("n_words > 0").select("stratum", values).select("stratum", "r.rule", "r.value", F.explode("r.cutoffs").alias("cutoff"))
-    counts = saved(tried.groupBy("stratum", "rule", "cutoff").agg(
-        F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("rejected")), "cutoff_counts")
-    level = error / max(1, counts.count())
-    proven = _at_most(F.col("rejected"), F.col("n"), most_rejected / len(RULES)) <= level
-    return counts.where(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    passed = [sum(((F.expr(f"double({value})") > c).cast("int") for c in cutoffs), F.lit(0)).alias(name)
+              for name, (value, cutoffs) in RULES.items()]
+    kinds = good.where("n_words > 0").select("stratum", *passed).groupBy("stratum", *RULES).count()
+    strata = saved(kinds.groupBy("stratum").agg(
+        F.collect_list(F.struct(F.array(*RULES).alias("passed"), "count")).alias("kinds"), F.sum("count").alias("n")), "good_kinds")
+    able = strata.where(F.col("n") >= math.log(error) / math.log1p(-most_rejected))
+    steps = len(next(iter(RULES.values()))[1])
+    at = _strictest_steps(F.col("kinds"), F.col("n"), steps, most_rejected, error / max(1, able.count()))
+    return saved(able.select("stratum", at.alias("at")), "cutoffs").select("stratum", *(
+        F.get(F.array(*map(F.lit, cutoffs)), F.get("at", F.lit(r))).alias(name) for r, (name, (_, cutoffs)) in enumerate(RULES.items())))
 
 
 def judged(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.02, error: float = 0.05, fewest_words: int = 20,
@@ -103,8 +143,7 @@ def judged(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.02, erro
     rows = saved(measured(docs).withColumn(
         "base_failed", F.expr(f"n_words < {fewest_words} or 100 * n_repeat_words > {most_repeated} * n_words")), "measures")
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    cutoffs = risk_controlled_cutoffs(rows.where("not base_failed").join(good, "doc_id", "left_semi"), most_rejected, error)
-    limits = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+    limits = risk_controlled_cutoffs(rows.where("not base_failed").join(good, "doc_id", "left_semi"), most_rejected, error)
     exceeded = F.lit(False)
     for name, (value, _) in RULES.items():
         exceeded = exceeded | F.coalesce(F.expr(f"double({value})") > F.col(name), F.lit(False))

@@ -149,6 +149,23 @@ def test_quality_rejects_only_what_labels_prove(spark):
     assert all(kept[i] for i in range(1500)) and not any(kept[2000 + i] for i in range(5)) and not kept[3000]
 
 
+def test_quality_cutoffs_need_few_labels(spark):
+    # Made-up junk in a language with 250 good documents, beside one with ten.
+    good = [(i, prose(i, 60), "fr" if i < 250 else "es") for i in range(260)]
+    junk = [(2000 + i, " ".join(w + "###$$$" for w in prose(i, 60).split()), "fr") for i in range(5)]
+    docs = spark.createDataFrame([*good, *junk], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(260)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.judged(docs, labels).collect()}
+    assert all(kept[i] for i in range(260)) and not any(kept[2000 + i] for i in range(5))
+
+
+def test_a_rule_that_does_not_suit_a_language_leaves_the_others(spark):
+    good = spark.range(1000).selectExpr("'fi' stratum", "50L n_words", "1000L word_chars", "0L n_symbols", "0L n_dup_lines",
+                                        "0L n_repeat_words")
+    row = quality_rules.risk_controlled_cutoffs(good, 0.02, 0.05).first()
+    assert row.long_words is None and row.symbols < 1
+
+
 def test_shards_are_contiguous_and_even(docs, rows):
     got = sharding.sharded(docs, 4).collect()
     assert len(got) == len(rows)
