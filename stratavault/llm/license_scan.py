@@ -65,6 +65,8 @@ def license_hits(texts: DataFrame, phrases: dict[str, str], notices: dict[str, s
         "content", (F.col("at") - _edge("words", 1)).alias("at"), "one", F.get("words", F.col("at") + 1).alias("two"))
     # The table of templates is a constant of a few hundred rows.
     hits = grams.join(F.broadcast(_templates(texts.sparkSession, phrases, notices)), ["one", "two"])
+    # Repeated rows share their content key, and each place votes once.
+    hits = hits.select("content", "template", "label", "exact", "length", "place", "at").distinct()
     diagonals = saved(hits.withColumn("diagonal", F.col("at") - F.col("place"))
                       .groupBy("content", "template", "label", "exact", "length", "diagonal")
                       .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")), "diagonals")

@@ -92,6 +92,16 @@ def test_license_phrases_and_notices(docs):
     assert got[7].n_words == 0 and got[9].n_words == 2
 
 
+def test_repeated_rows_vote_once(spark):
+    # The second text, made up for the test, has too little of the notice.
+    texts = ["Under the MIT License", "redistribution and use in source and binary things"]
+    rows = [(i, t) for i, t in enumerate(texts)] * 2 + [(None, texts[0])] * 3
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.n_base, r.first_word, r.last_word, r.labels) == ((0, None, None, "") if r.doc_id == 1 else (1, 2, 2, "mit"))
+
+
 def test_notice_with_an_inserted_word(spark):
     text = ("Permission is hereby granted, free of any charge, to any person obtaining a copy of this software and associated "
             "documentation files")
