@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stratavault.llm.tables import saved
 
@@ -46,6 +47,23 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts, with special strings as special tokens.
+
+    The fast encoder gives up on very long runs of white space. Such texts go to ``tokenizers``, which gives the same ids.
+    """
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.patient = path, byte_level_encoding(path), None
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.patient = self.patient or Tokenizer.from_file(self.path)
+            return self.patient.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut those longer than ``capacity``.
 
@@ -53,11 +71,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     their special tokens. ``tokenizer`` is the path of the vocabulary on every worker. A NULL text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
+        encoder = Encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.ids(text.as_py() or ""), end_id], "<u4")
                 ends = [*range(len(ids), 0, -capacity)][::-1]
                 rows += [(doc_id, i, start, end - start, zlib.crc32(ids[start:end]))
                          for i, (start, end) in enumerate(zip([0, *ends], ends, strict=False))]

@@ -127,6 +127,15 @@ def test_packing_is_whole_and_gapless(docs, rows):
     assert max(ends.values()) <= 64
 
 
+def test_very_long_white_space_is_encoded(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+    text = "a" + "\n" * 1_200_000 + "b <|endoftext|>"
+    want = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids) + 1
+    got = packing.token_pieces(spark.createDataFrame([(1, text), (2, "b")], "doc_id long, text string"), path, 2048)
+    assert {r.doc_id: r.n for r in got.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == {1: want, 2: 2}
+
+
 def test_local_search_empties_a_bin():
     bins = packing.Bins(np.array([6, 4, 4, 3, 3]), 10)
     bins.held, bins.free = [[0, 3], [1, 2], [4]], [1, 2, 7]  # 9, 8 and 3 of 10, which two bins can hold
