@@ -1,9 +1,9 @@
-"""Join of documents whose word n-gram sets are similar: a blocked product of the document by n-gram matrix.
+"""Join of documents whose word n-gram sets are similar: prefix filtering, then exact overlaps of the pairs left.
 
-The columns of the matrix (n-gram hashes) are ordered from rare to common. The similarity wanted bounds the overlap that a
-row of ``n`` n-grams needs, so any partner must meet it within its ``n - needed + 1`` rarest columns. This leading block
-of each row is multiplied first and gives the pairs that can pass; those whose sizes are too unlike are discarded.
-Overlap counts are then accumulated over all columns for the pairs left, and those below the bound are discarded.
+Each document is a row of n-gram hashes, its columns, ordered from rare to common. The similarity wanted bounds the overlap
+that a row of ``n`` n-grams needs, so any partner must meet it within its ``n - needed + 1`` rarest columns. A join on these
+leading columns gives the pairs that can pass; those whose sizes or parity sketches are too unlike are discarded. The whole
+sets of the pairs left are then intersected, and pairs below the bound are discarded.
 """
 
 from __future__ import annotations
