@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from stratavault.llm.decontamination import contaminated
 from stratavault.llm.jaccard_join import similar_documents
 from stratavault.llm.language_id import identify
+from stratavault.llm.lexical_search import search
 from stratavault.llm.license_scan import scan_licenses
 from stratavault.llm.line_dedup import without_boilerplate
 from stratavault.llm.packing import pack_documents
 from stratavault.llm.quality_rules import judged
 from stratavault.llm.sharding import sharded
+from stratavault.llm.substring_dedup import without_repeats
 from stratavault.llm.token_counts import token_counts
 from stratavault.llm.warc import archive_folder, read_archives, write_archives
+from stratavault.llm.whitening import whitened
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +85,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without lines that ten or more sites share."""
     return without_boilerplate(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the first 16 principal axes, each scaled to variance 1."""
+    return whitened(_table(spark, data_dir, "embeddings"), 16).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 13 words or more that an earlier document has."""
+    left = without_repeats(_table(spark, data_dir, "documents"), width=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
