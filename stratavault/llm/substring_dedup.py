@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratavault.llm.shingles import PLACES, mixed, word_hashes
+from stratavault.llm.tables import saved
 
 NO_ID = 2 ** 63 - 1  # stands for a NULL doc_id: such documents come after all others
 _BASE = int(PLACES[0])
@@ -89,7 +90,7 @@ def _pieces(width: int, rounds: int, words_at_once: int = 1 << 20):
     """Neighbouring windows with the same symbol, as one row each.
 
     Pieces that an earlier document of the same task part has as a whole need no search: they come out without ``windows``
-    and under a name of their own. A passage in very many documents so gives few rows of one name.
+    and under a name of their own, with their number of windows as ``size``. A passage in very many documents so gives few rows of one name.
     """
     schema = pa.schema([("symbol", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("size", pa.int32()),
                         ("windows", pa.list_(pa.int32()))])
@@ -123,7 +124,7 @@ def _pieces(width: int, rounds: int, words_at_once: int = 1 << 20):
         # a NULL among the offsets marks a list that is NULL
         offsets = pa.array(np.r_[np.int32(0), ends], mask=np.r_[known, False])
         return pa.RecordBatch.from_arrays([pa.array(symbol.view(np.int64)), pa.array(doc_id), pa.array(place),
-                                           pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(names))],
+                                           pa.array(np.where(known, size, 1).astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(names))],
                                           schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +186,9 @@ def without_repeats(docs: DataFrame, width: int = 13, rounds: int = 2) -> DataFr
     covered = each.where("window is null or least < doc_id").select(
         "doc_id", F.shiftrightunsigned("place", 32).alias("checksum"),
         F.struct((F.col("place").bitwiseAND(F.lit(2 ** 32 - 1)) + F.coalesce("at", F.lit(0))).cast("int").alias("start"),
-                 (F.when(F.col("window").isNull(), F.col("size")).otherwise(1) + width - 1).alias("size")).alias("part"))
-    covered = covered.groupBy("doc_id", "checksum").agg(F.collect_list("part").alias("covered"))
+                 (F.col("size") + width - 1).alias("size")).alias("part"))
+    # Written, so that an executor lost later on costs no second search.
+    covered = saved(covered.groupBy("doc_id", "checksum").agg(F.collect_list("part").alias("covered")), "repeats")
     whole = texts.withColumn("checksum", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
     return whole.join(covered, ["doc_id", "checksum"], "left").select("doc_id", "text", "covered").mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, text string").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
