@@ -106,21 +106,28 @@ def refresh_mart(name: str, stored: DataFrame | None, vault: Vault, sites: DataF
         else:
             recomputed = M.mart_norm_workload(restrict_to_works(vault, scope), sites, rates)
     elif name == "mart_downtime":
-        works = changed_work_scope(vault, changes)
-        journals = vault["link_journal_work"].join(works, "hk_work", "left_semi").select("hk_journal")
-        days = (vault["sat_journal"].join(journals, "hk_journal", "left_semi")
-                .select(F.to_date("doc_ts").alias("day")).distinct())
-        scope = days
-        aw = active_works(vault, extra_work_cols=("unique_code",))
-        aw = aw.join(days.withColumnRenamed("day", "__day"), F.to_date("doc_ts").eqNullSafe(F.col("__day")),
-                     "left_semi")
-        recomputed = M.mart_downtime(vault, sites, works=aw)
+        recomputed, scope = recomputed_days(stored, vault, sites, changes)
     else:
         raise KeyError(name)
     stored = sync_columns(stored, recomputed.schema)
     return replace_scope(stored, recomputed, scope)
 
 
+def recomputed_days(stored: DataFrame, vault: Vault, sites: DataFrame, changes: Vault) -> tuple[DataFrame, DataFrame]:
+    """Rows of the downtime mart for every day that a change touches, and these days.
+
+    A day is touched when a journal with a changed work was dated on it at any time. The days are written once, as both
+    the rows and the partitions to replace depend on them.
+    """
+    works = changed_work_scope(vault, changes)
+    journals = vault["link_journal_work"].join(works, "hk_work", "left_semi").select("hk_journal")
+    days = (vault["sat_journal"].join(journals, "hk_journal", "left_semi")
+            .select(F.to_date("doc_ts").alias("day")).distinct().checkpoint())
+    aw = active_works(vault, extra_work_cols=("unique_code",))
+    aw = aw.join(days.withColumnRenamed("day", "__day"), F.to_date("doc_ts").eqNullSafe(F.col("__day")), "left_semi")
+    return M.mart_downtime(vault, sites, works=aw), days
+
+
 def lookup_fingerprint(df: DataFrame) -> tuple:
     """Order-independent fingerprint of a small lookup (row count and sums of row hashes)."""
     from stratavault.operators.ordered import multiset_digest

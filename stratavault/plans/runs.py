@@ -15,6 +15,7 @@ from stratavault.sources.landing import quarantined
 from stratavault.sources.tables import TableStore, new_run_id, temporary_store
 
 KEY_KINDS = ("hub", "link")
+MART_PARTITION = {"mart_downtime": "day"}
 
 
 def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dict[str, object]:
@@ -36,6 +37,12 @@ def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dic
     return results
 
 
+def quarantine(store: TableStore, rows: DataFrame, run_id: str) -> None:
+    """Add rows (``feed, id, reason``) to the quarantine table, each landing row once however often it is offered."""
+    known = store.read_others("quarantine", run_id)
+    store.append("quarantine", rows if known is None else rows.join(known, ["feed", "id"], "left_anti"), run_id, sort_by=("feed", "id"))
+
+
 class DuplicateKeys(ValueError):
     """A mart or merge delta holds the same key twice."""
 
@@ -53,10 +60,9 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     """
     run_id = run_id or new_run_id()
     selected = [f for f in mapping.feeds() if f in feeds and (feed_names is None or f in feed_names)]
-    bad = quarantined({f: feeds[f] for f in selected})
-    store.append("quarantine", bad, run_id, sort_by=("feed", "id"), count=False)
+    quarantine(store, quarantined({f: feeds[f] for f in selected}), run_id)
     specs = [s for s in mapping.tables_of(kinds, selected) if tables is None or s.name in tables]
-    stored = {s.name: store.read_or_none(s.name, before_run=run_id) for s in specs}
+    stored = {s.name: store.read_others(s.name, run_id) for s in specs}
     staged = stage_all({f: feeds[f] for f in selected}, mapping, config)
     with temporary_store(spark, store.root) as stage_store:
         keys, history = stage_once(staged, specs, stored, stage_store, run_id, threads)
@@ -97,7 +103,7 @@ def stage_once(staged: dict[str, DataFrame], specs: list[TableSpec], stored: dic
             tasks.append((feed, loaded))
 
     def write(feed):
-        return lambda: stage_store.append(feed, history[feed], run_id, count=False)
+        return lambda: stage_store.append(feed, history[feed], run_id)
 
     run_in_phases([(feed, "stage", write(feed)) for feed, _ in tasks], threads)
     for feed, loaded in tasks:
@@ -129,20 +135,17 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], store: Table
                   strict_keys: bool = False) -> DataFrame:
     """Write each mart as a new version, then publish the freshness view over them.
 
-    Mart keys are checked after writing. With ``strict_keys`` a repeated key fails the job before the mart is
-    published; otherwise the repeated keys are written beside the mart (``<mart>_repeated_keys``) for follow-up.
+    Repeated keys are written beside each mart (``<mart>_repeated_keys``) for follow-up. With ``strict_keys`` a repeated key
+    fails the job before the mart is written.
     A work linked to two valid journals repeats its keys in the work-keyed marts.
     """
     written = {}
     for name, df in marts.items():
-        target = store.write_version(name, df, partition_by=("day",) if name == "mart_downtime" else ())
-        mart = spark.read.parquet(target)
         if strict_keys:
-            check_unique(mart, MART_KEYS[name], name)
-        else:
-            store.write_version(f"{name}_repeated_keys", repeated_keys(mart, MART_KEYS[name]))
-        written[name] = mart.select(*df.columns)
-        mart.createOrReplaceTempView(name)
+            check_unique(df, MART_KEYS[name], name)
+        written[name] = store.write_version(name, df, MART_PARTITION.get(name))
+        store.write_version(f"{name}_repeated_keys", repeated_keys(written[name], MART_KEYS[name]))
+        written[name].createOrReplaceTempView(name)
     report = freshness(written, checked_at)
     report.createOrReplaceTempView("freshness_report")
     return report
@@ -189,7 +192,7 @@ def refresh_marts(spark: SparkSession, store: TableStore, vault: Vault, sites: D
     refreshed in separate runs. Each refreshed mart is written as a new version and readers are switched to it; the
     freshness view is published again over the new versions.
     """
-    from stratavault.plans.refresh import refresh_mart
+    from stratavault.plans.refresh import recomputed_days, refresh_mart
     lookups = {"sites": sites, "norm_rates": rates}
     now = _inputs(vault, lookups)
     out = {}
@@ -201,11 +204,14 @@ def refresh_marts(spark: SparkSession, store: TableStore, vault: Vault, sites: D
         else:
             changes = None if rebuild else Vault(
                 {t: store.read_except(t, {run for table, run in seen if table == t}) for t in vault.runs})
-            new = refresh_mart(name, store.read_version(name), vault, sites, rates, rebuild, changes)
-            target = store.write_version(name, new, partition_by=("day",) if name == "mart_downtime" else ())
-            out[name] = spark.read.parquet(target).select(*new.columns)
+            if name == "mart_downtime" and not rebuild:
+                changed, days = recomputed_days(store.read_version(name), vault, sites, changes)
+                out[name] = store.write_partitions(name, changed, days, "day")
+            else:
+                new = refresh_mart(name, store.read_version(name), vault, sites, rates, rebuild, changes)
+                out[name] = store.write_version(name, new, MART_PARTITION.get(name))
             save_inputs(spark, store, name, now)
         out[name].createOrReplaceTempView(name)
-    freshness({n: store.read_version(n) for n in MART_KEYS if store.current_version(n)}).createOrReplaceTempView(
+    freshness({n: store.read_version(n) for n in MART_KEYS if store.exists(n)}).createOrReplaceTempView(
         "freshness_report")
     return out

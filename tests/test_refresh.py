@@ -157,7 +157,7 @@ def test_second_run_stages_no_loaded_history_but_takes_late_keys(spark):
     specs = mapping.tables_of(None, ["work_feed"])
     with temporary_store(spark, store.root) as stage_store:
         keys, history = stage_once(stage_all({"work_feed": both}, mapping), specs,
-                                   {s.name: store.read_or_none(s.name) for s in specs}, stage_store, "r2")
+                                   {s.name: store.read_others(s.name, "r2") for s in specs}, stage_store, "r2")
         assert [r.bk_work for r in history["work_feed"].collect()] == ["w3"]
         assert sorted(r.bk_work for r in keys["work_feed"].collect()) == ["late", "w1", "w3"]
     for run, counts in (("r2", (2, 2, 1, 2)), ("r3", (0, 0, 0, 0))):
