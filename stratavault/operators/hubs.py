@@ -23,18 +23,18 @@ def _union(stages: list[DataFrame], cols: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [s.select(*cols) for s in stages])
 
 
-def load_hub(stages: list[DataFrame], hk: str, bk: str, stored: DataFrame | None = None,
+def load_hub(stages: list[DataFrame], hk: str, bks: list[str], stored: DataFrame | None = None,
              config: HashConfig = DEFAULT) -> DataFrame:
     """Rows to append to a hub fed by one or more staged feeds.
 
-    One row per hash key not yet in ``stored``: ``hk, hkcode, recsource, loadts, bk`` from the key's earliest
+    One row per hash key not yet in ``stored``: ``hk, hkcode, recsource, loadts, *bks`` from the key's earliest
     staged row. There is no time filter, so keys first seen in late rows load too.
     """
-    rows = _union(stages, [hk, bk, "loadts", "recsource"])
-    new = _earliest(rows, hk, [bk], config)
+    rows = _union(stages, [hk, *bks, "loadts", "recsource"])
+    new = _earliest(rows, hk, bks, config)
     if stored is not None:
         new = new.join(stored.select(hk), hk, "left_anti")
-    return new.select(hk, "hkcode", "recsource", "loadts", bk)
+    return new.select(hk, "hkcode", "recsource", "loadts", *bks)
 
 
 def load_link(stages: list[DataFrame], hk: str, parents: list[str], stored: DataFrame | None = None,

@@ -7,6 +7,7 @@ stage them and run the vault, current-state, mart, report and check operators.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stratavault.functions.hashing import business_key, hash_diff, hash_key
 from stratavault.operators import current as cur
 from stratavault.operators.ghost import missing_ghost
+from stratavault.plans.mapping import read_mapping_csv
 from stratavault.plans.vault import Vault, stage
 from stratavault.plans.worksite import worksite_mapping
 from stratavault.session import configure, new_work_dir
@@ -393,6 +395,32 @@ def vault_from_mapping(spark: SparkSession, data_dir: str, mapping=None, kinds=(
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
+FUEL_MAPPING = str(Path(__file__).parent / "mappings" / "fuel_slips.csv")
+
+
+def vault_from_csv_mapping(spark: SparkSession, data_dir: str, mapping_file: str = FUEL_MAPPING,
+                           location: str | None = None) -> DataFrame:
+    """Load the tables that a user's mapping file declares over feeds of their own; by default the fuel slips.
+
+    Returns the fuel slips' history with the two business keys of each slip. A slip number counts only together with its
+    depot. The hashdiff covers the delivered values, so a time corrected within the day is a new version.
+    """
+    from stratavault.plans.runs import load_vault
+    configure(spark)
+    feeds: dict[str, DataFrame] = {}
+
+    def find_schema(feed: str):
+        feeds[feed] = spark.read.parquet(f"{data_dir.rstrip('/')}/{feed}.parquet")
+        return feeds[feed].schema
+
+    mapping = read_mapping_csv(mapping_file, find_schema)
+    store = TableStore(spark, location or new_work_dir(spark, "fuel-vault"))
+    load_vault(spark, feeds, mapping, store)
+    slips = store.read("hub_fuel_slip").select("hk_fuel_slip", "bk_depot", "bk_slip")
+    return slips.join(store.read("sat_fuel_slip"), "hk_fuel_slip").select(
+        "hk_fuel_slip", "bk_depot", "bk_slip", "loadts", "recsource", "hdiff_fuel_slip", "issue_date", "volume_ml", "grade", "card")
+
+
 def mart_full_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the vault, then the four marts from the stored vault; publish them and the freshness view."""
     from stratavault.plans.runs import build_and_publish_marts, load_vault, read_vault

@@ -15,22 +15,22 @@ from stratavault.sources.landing import loadable
 
 
 def stage(feed: DataFrame, layout, config: HashConfig = DEFAULT) -> DataFrame:
-    """Stage one landing feed: system columns, business keys, hash keys, hashdiffs and attributes as delivered.
+    """Stage one landing feed: system columns, business keys, hash keys, hashdiffs and attributes.
 
     Rows without a load time are left out (they are quarantined by the landing check). Hashdiffs read the landing
     values before any cast, in mapping order. One narrow projection, so unused keys are pruned by Catalyst.
     """
     types = {f.name: f.dataType for f in feed.schema.fields}
-    bks = {ent: business_key(F.col(col), types[col], config) for ent, col in layout.keys}
+    bks = {bk: business_key(F.col(col), types[col], config) for _, parts in layout.keys for bk, col in parts}
     cols = [F.col("recsource"), F.col("loadts"), F.lit(config.collision_code).alias("hkcode")]
-    cols += [bk.alias(f"bk_{ent}") for ent, bk in bks.items()]
-    cols += [hash_key([bk], config).alias(f"hk_{ent}") for ent, bk in bks.items()]
+    cols += [key.alias(bk) for bk, key in bks.items()]
+    cols += [hash_key([bks[bk] for bk, _ in parts], config).alias(hk) for hk, parts in layout.keys]
     for name, link_cols in layout.links:
         parts = [business_key(F.col(c), types[c], config) for c in link_cols]
         cols.append(hash_key(parts, config).alias(name))
     for name, attrs in layout.hdiffs:
         cols.append(hash_diff([(F.col(a), types[a]) for a in attrs], config).alias(name))
-    cols += [F.col(a) for a in layout.attrs]
+    cols += [(F.col(col).cast(to) if to else F.col(col)).alias(name) for name, col, to in layout.attrs]
     return loadable(feed).select(*cols)
 
 
@@ -45,7 +45,7 @@ def load_table(spec: TableSpec, staged: dict[str, DataFrame], stored: DataFrame
     if not sources:
         raise ValueError(f"{spec.name}: none of its feeds {spec.feeds} is staged")
     if spec.kind == "hub":
-        return load_hub(sources, spec.key, spec.bk, stored, config)
+        return load_hub(sources, spec.key, list(spec.bks), stored, config)
     if spec.kind == "link":
         return load_link(sources, spec.key, list(spec.parents), stored, config)
     if spec.kind == "sat":

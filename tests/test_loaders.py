@@ -22,7 +22,7 @@ def rows(df, *cols):
 def test_hub_keeps_earliest_row_per_key(spark):
     stage = spark.createDataFrame([("h_a", "a", T2, "s1"), ("h_a", "a", T1, "s2"), ("h_n", "-1", T1, None),
                                    ("h_n", "-1", T1, "s0")], "hk string, bk string, loadts timestamp, recsource string")
-    out = load_hub([stage], "hk", "bk")
+    out = load_hub([stage], "hk", ["bk"])
     # NULL recsource sorts after a named one at the same load time
     assert rows(out, "hk", "loadts", "recsource") == [("h_a", T1, "s2"), ("h_n", T1, "s0")]
 
@@ -30,9 +30,9 @@ def test_hub_keeps_earliest_row_per_key(spark):
 def test_hub_incremental_loads_late_new_keys_only(spark):
     stored = spark.createDataFrame([("a", "default", "s", T2, "a")], "hk string, hkcode string, recsource string, loadts timestamp, bk string")
     stage = spark.createDataFrame([("a", "a", T3, "s"), ("b", "b", T1, "s")], "hk string, bk string, loadts timestamp, recsource string")
-    out = load_hub([stage], "hk", "bk", stored)
+    out = load_hub([stage], "hk", ["bk"], stored)
     assert rows(out, "hk", "loadts") == [("b", T1)]
-    assert load_hub([stage], "hk", "bk", stored.unionByName(out)).count() == 0
+    assert load_hub([stage], "hk", ["bk"], stored.unionByName(out)).count() == 0
 
 
 def test_link_parents_in_name_order(spark):
