@@ -43,3 +43,10 @@ def load_esat(stage: DataFrame, link: str, drive: str, depend: str, stored: Data
     periods = periods.where(~F.col("__stored") | F.col("next_loadts").isNotNull())
     return periods.select(link, drive, depend, "loadts", F.col("loadts").alias("start_date"),
                           F.col("next_loadts").alias("end_date"))
+
+
+def without_superseded(esat: DataFrame, link: str) -> DataFrame:
+    """One row per link and start: the closing row where there is one (with the greatest end), else the open row."""
+    others = [c for c in esat.columns if c not in (link, "start_date", "end_date")]
+    last = esat.groupBy(link, "start_date").agg(F.max(F.struct("end_date", *others)).alias("__v"))   # NULL is the smallest
+    return last.select(link, "start_date", "__v.*").select(*esat.columns)

@@ -472,3 +472,33 @@ def works_missing_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known work without a row in the workload mart, with the reason."""
     from stratavault.plans import audits
     return audits.works_missing_from_mart(_vault(spark, data_dir), _lookups(spark, data_dir)[0])
+
+
+# -- scheduled runs and past states -------------------------------------------------------------------------------
+
+QUARTERS = tuple(dt.datetime(year, month, 1, tzinfo=dt.timezone.utc) for year, month in ((2025, 4), (2025, 7), (2025, 10), (2026, 1)))
+
+
+def warehouse_backfill(spark: SparkSession, data_dir: str, location: str | None = None,
+                       cuts: tuple[dt.datetime, ...] = QUARTERS) -> DataFrame:
+    """Fill a warehouse in one run per cut and a last one over all rows; every run loads, checks and refreshes.
+
+    Returns one row per run and mart from the ledger of runs. With the ``location`` of a stopped backfill it goes on there.
+    """
+    from stratavault.plans.schedule import backfill
+    store = TableStore(spark, location or new_work_dir(spark, "warehouse"))
+    return backfill(spark, store, _feeds(spark, data_dir), read_lookups(spark, data_dir), MAPPING, cuts)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How worked hours per site and month changed after the month's close, from the stored vault at ``location``.
+
+    Without a location the vault is loaded first.
+    """
+    from stratavault.plans.history import month_close_restatement as restated
+    from stratavault.plans.runs import load_vault, read_vault
+    store = TableStore(spark, location or new_work_dir(spark, "vault"))
+    if location is None:
+        feeds = _feeds(spark, data_dir, ("journal_feed", "work_feed", "equipment_feed"))
+        load_vault(spark, feeds, MAPPING, store, feed_names=tuple(feeds))
+    return restated(read_vault(store, MAPPING), _lookups(spark, data_dir)[0])

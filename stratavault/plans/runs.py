@@ -16,6 +16,7 @@ from stratavault.sources.tables import TableStore, new_run_id, temporary_store
 
 KEY_KINDS = ("hub", "link")
 MART_PARTITION = {"mart_downtime": "day"}
+WITHDRAWN = "withdrawn_sources"
 
 
 def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dict[str, object]:
@@ -37,6 +38,16 @@ def run_in_phases(tasks: list[tuple[str, str, object]], threads: int = 4) -> dic
     return results
 
 
+def withdrawn_sources(store: TableStore) -> list[str]:
+    """Source systems whose rows must not be loaded into this store any more."""
+    stored = store.read_version(WITHDRAWN)
+    return [] if stored is None else [r[0] for r in stored.collect()]
+
+
+def without_withdrawn(rows: DataFrame, sources: list[str]) -> DataFrame:
+    return rows.where(~F.coalesce(F.col("recsource").isin(*sources), F.lit(False))) if sources else rows
+
+
 def quarantine(store: TableStore, rows: DataFrame, run_id: str) -> None:
     """Add rows (``feed, id, reason``) to the quarantine table, each landing row once however often it is offered."""
     known = store.read_others("quarantine", run_id)
@@ -59,6 +70,8 @@ def load_vault(spark: SparkSession, feeds: dict[str, DataFrame], mapping: Mappin
     tables.
     """
     run_id = run_id or new_run_id()
+    withdrawn = withdrawn_sources(store)
+    feeds = {name: without_withdrawn(df, withdrawn) for name, df in feeds.items()}
     selected = [f for f in mapping.feeds() if f in feeds and (feed_names is None or f in feed_names)]
     quarantine(store, quarantined({f: feeds[f] for f in selected}), run_id)
     specs = [s for s in mapping.tables_of(kinds, selected) if tables is None or s.name in tables]
