@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Hash keys are long expressions under many aliases; deriving constraints from them can exhaust the driver's memory.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
