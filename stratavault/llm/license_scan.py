@@ -31,6 +31,8 @@ NOTICES = {
     "licensed under cc by nd 4 0": "cc-by-nd",
     "dedicated to the public domain": "public-domain",
 }
+#: Word pairs without which a notice is that of a sister licence: most of their words are the same.
+TELLING = {"gpl": "gnu general", "lgpl": "gnu lesser"}
 #: What parts words: all ASCII characters but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Characters beyond ASCII whose lower case has an ASCII letter. They aren't that letter here.
@@ -49,13 +51,14 @@ def _edge(words: str, at: int) -> Column:
 
 
 def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row per place of a template: its number, label, whether all words must agree, length, place and two words."""
+    """One row per place of a template: its number, label, whether all words must agree, length, place, whether the pair there
+    tells the licence from its sisters (always, where it has none), and two words."""
     rows = []
     for number, (text, label, exact) in enumerate([(t, v, True) for t, v in phrases.items()]
                                                   + [(t, v, False) for t, v in notices.items()]):
         words = text.split()
-        rows += [(number, label, exact, len(words), i, *pair) for i, pair in enumerate(zip(words, words[1:], strict=False))]
-    return spark.createDataFrame(rows, "template int, label string, exact boolean, length int, place int, one string, two string")
+        rows += [(number, label, exact, len(words), i, TELLING.get(label, " ".join(pair)) == " ".join(pair), *pair) for i, pair in enumerate(zip(words, words[1:], strict=False))]
+    return spark.createDataFrame(rows, "template int, label string, exact boolean, length int, place int, told boolean, one string, two string")
 
 
 def license_hits(texts: DataFrame, phrases: dict[str, str], notices: dict[str, str], coverage: float, drift: int) -> DataFrame:
@@ -66,10 +69,11 @@ def license_hits(texts: DataFrame, phrases: dict[str, str], notices: dict[str, s
     # The table of templates is a constant of a few hundred rows.
     hits = grams.join(F.broadcast(_templates(texts.sparkSession, phrases, notices)), ["one", "two"])
     # Repeated rows share their content key, and each place votes once.
-    hits = hits.select("content", "template", "label", "exact", "length", "place", "at").distinct()
+    hits = hits.select("content", "template", "label", "exact", "length", "place", "told", "at").distinct()
     diagonals = saved(hits.withColumn("diagonal", F.col("at") - F.col("place"))
                       .groupBy("content", "template", "label", "exact", "length", "diagonal")
-                      .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")), "diagonals")
+                      .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+                           F.bool_or("told").alias("told")), "diagonals")
     whole = diagonals.where("exact and votes = length - 1").select(
         "content", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage"))
 
@@ -78,9 +82,9 @@ def license_hits(texts: DataFrame, phrases: dict[str, str], notices: dict[str, s
                      | (F.abs(F.col("first") - F.lag("last").over(order)) > F.col("length")), F.lit(True))
     merged = (diagonals.where("not exact").withColumn("opens", far.cast("int")).withColumn("span", F.sum("opens").over(order))
               .groupBy("content", "template", "label", "exact", "length", "span")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("end"))
+              .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("end"), F.bool_or("told").alias("told"))
               .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / (F.col("length") - 1)))
-              .where((F.col("coverage") >= coverage) & (F.col("end") - F.col("start") + 2 <= F.col("length") * (2 - coverage))))
+              .where("told").where((F.col("coverage") >= coverage) & (F.col("end") - F.col("start") + 2 <= F.col("length") * (2 - coverage))))
     return whole.union(merged.select("content", "label", "exact", "start", "coverage"))
 
 

@@ -76,6 +76,14 @@ def test_benchmark_items_are_found_exactly_and_nearly(spark):
     assert (found[1, 5].start, found[1, 5].similarity) == (300, 1.0) and 0.8 <= found[3, 5].similarity < 1
 
 
+def test_notices_of_sister_licences_are_told_apart(spark):
+    notice = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    rows = [(1, notice.format("program", "")), (2, notice.format("library", "Lesser ")), (3, "under the terms of the GNU General Public License"),
+            (4, "under the terms of the GNU Lesser General Public License")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {1: "gpl", 2: "lgpl", 3: "gpl", 4: "lgpl"}
+
+
 def test_boilerplate_lines_stay_in_the_first_document(spark):
     docs = spark.createDataFrame([(i, f"own {i}\n shared \n", f"s{i}", 0) for i in range(12)] + [(20, None, "s", 0), (21, "own", None, 0)],
                                  "doc_id long, text string, source string, n_removed int")
