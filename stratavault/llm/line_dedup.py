@@ -15,9 +15,14 @@ from stratavault.llm.tables import keyed, saved
 MARGIN = 0.1
 
 
+def _bare(line: Column) -> Column:
+    """A line without surrounding white space."""
+    return F.btrim(line, F.lit(" \t\x0b\x0c\r"))
+
+
 def _line_key(line: Column) -> Column:
     """Hash of a line without surrounding white space; NULL for a blank line."""
-    line = F.btrim(line, F.lit(" \t\x0b\x0c\r"))
+    line = _bare(line)
     return F.when(line != "", F.xxhash64(line, F.crc32(line)))
 
 
@@ -55,7 +60,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "sourc
              .groupBy("content").agg(F.collect_set("line").alias("cut")))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("cut", _line_key(x)), F.lit(False)))
-    filled = F.coalesce(F.size(F.filter(lines, lambda x: F.trim(x) != "")), F.lit(0))
+    filled = F.coalesce(F.size(F.filter(lines, lambda x: _bare(x) != "")), F.lit(0))
     rows = texts.join(found, "content", "left").select(
         "doc", F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(filled).cast("long").alias("n_lines"),

@@ -84,6 +84,11 @@ def test_notices_of_sister_licences_are_told_apart(spark):
     assert {r.doc_id: r.labels for r in got} == {1: "gpl", 2: "lgpl", 3: "gpl", 4: "lgpl"}
 
 
+def test_lines_of_windows_files_are_blank_without_text(spark):
+    docs = spark.createDataFrame([(1, "one\r\n\r\n\t\r\ntwo", "s")], "doc_id long, text string, source string")
+    assert line_dedup.without_boilerplate(docs).first()["n_lines"] == 2
+
+
 def test_boilerplate_lines_stay_in_the_first_document(spark):
     docs = spark.createDataFrame([(i, f"own {i}\n shared \n", f"s{i}", 0) for i in range(12)] + [(20, None, "s", 0), (21, "own", None, 0)],
                                  "doc_id long, text string, source string, n_removed int")
