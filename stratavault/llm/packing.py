@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -88,89 +90,112 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         run, PIECES)
 
 
-class Bins:
-    """Bins of one group of pieces; ``lengths`` must not exceed ``capacity``."""
-
-    def __init__(self, lengths: np.ndarray, capacity: int):
-        self.lengths, self.capacity = lengths.tolist(), capacity
-        self.held: list[list[int]] = []
-        self.free: list[int] = []
-        by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-        rooms = 0  # bit r is set while a bin has room r
-        for i in np.argsort(-lengths, kind="stable").tolist():
-            n = self.lengths[i]
-            fitting = rooms >> n
-            if fitting:
-                room = n + (fitting & -fitting).bit_length() - 1
-                b = by_room[room].pop()
-                if not by_room[room]:
-                    rooms ^= 1 << room
-            else:
-                room, b = capacity, len(self.held)
-                self.held.append([])
-                self.free.append(capacity)
-            self.held[b].append(i)
-            self.free[b] = room - n
-            by_room[room - n].append(b)
-            rooms |= 1 << (room - n)
-
-    def _swap(self, a: int, out: tuple[int, ...], b: int, back: tuple[int, ...]) -> None:
-        """Bin ``a`` gives the pieces ``out`` to bin ``b`` for the pieces ``back``."""
-        gain = sum(self.lengths[i] for i in back) - sum(self.lengths[i] for i in out)
-        self.held[a] = [i for i in self.held[a] if i not in out] + list(back)
-        self.held[b] = [i for i in self.held[b] if i not in back] + list(out)
-        self.free[a] -= gain
-        self.free[b] += gain
-
-    def _better(self, a: int, b: int) -> bool:
-        """Fill bin ``b`` further from the emptier bin ``a`` by a move, a one-for-one or a two-for-one exchange.
-
-        Any exchange that adds to the fuller bin raises the sum of squared fills; the one that adds the most is made.
-        """
-        room, size, best = self.free[b], self.lengths, (0, (), ())
-        for i in self.held[a]:
-            for back in [(), *((j,) for j in self.held[b])]:
-                gain = size[i] - sum(size[j] for j in back)
-                if best[0] < gain <= room:
-                    best = (gain, (i,), back)
-        for x, i in enumerate(self.held[a]):
-            for j in self.held[a][:x]:
-                for k in self.held[b]:
-                    if best[0] < size[i] + size[j] - size[k] <= room:
-                        best = (size[i] + size[j] - size[k], (i, j), (k,))
-        if best[0]:
-            self._swap(a, best[1], b, best[2])
-        return best[0] > 0
-
-    def search(self, partners: int = 64) -> None:
-        """Drain the emptiest bin into the other underfull bins; stop when the number of bins can't fall.
-
-        A bin that can't give anything is passed over until some exchange has changed the others. ``partners`` bounds the
-        bins tried together and, twenty times over, the attempts in all.
-        """
-        total, stuck = sum(self.lengths), set()
-        for _ in range(20 * partners):
-            if (len(self.held) - self.held.count([])) * self.capacity - total < self.capacity:
-                break
-            under = sorted((b for b in range(len(self.held)) if self.held[b] and self.free[b]),
-                           key=self.free.__getitem__, reverse=True)[:partners + 1]
-            a = next((b for b in under if b not in stuck), None)
-            if a is None:
-                break
-            changed = False
-            for b in under:
-                while b != a and self.held[a] and self.free[a] >= self.free[b] > 0 and self._better(a, b):
-                    changed = True
-            stuck = set() if changed else stuck | {a}
+def best_fit(lengths: list[int], capacity: int) -> Counter:
+    """Put each length, longest first, into the fullest bin with room for it.
+
+    A bin is the sorted tuple of the lengths it holds; the result counts equal bins.
+    """
+    bins: list[list[int]] = []
+    by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
+    rooms = 0  # bit r is set while a bin has room r
+    for n in sorted(lengths, reverse=True):
+        fitting = rooms >> n
+        if fitting:
+            room = n + (fitting & -fitting).bit_length() - 1
+            b = by_room[room].pop()
+            if not by_room[room]:
+                rooms ^= 1 << room
+        else:
+            room, b = capacity, len(bins)
+            bins.append([])
+        bins[b].append(n)
+        by_room[room - n].append(b)
+        rooms |= 1 << (room - n)
+    return Counter(tuple(reversed(b)) for b in bins)
+
+
+def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can undercut.
+
+    Lengths over half the capacity need a bin each. For every smallest length ``k`` looked at, what does not fit beside
+    them needs further bins.
+    """
+    x = np.sort(lengths)
+    total = np.r_[0, np.cumsum(x, dtype=np.int64)]
+    half = np.searchsorted(x, capacity // 2, "right")
+    k = np.unique(np.r_[0, x[:half]])
+    alone = np.searchsorted(x, capacity - k, "right")
+    beside = (alone - half) * capacity - (total[alone] - total[half])
+    rest = total[half] - total[np.searchsorted(x, k)] - beside
+    return int(len(x) - half + np.maximum(0, -(-rest // capacity)).max())
+
+
+class Exchanges:
+    """One sweep of exchanges between underfull bins. Bins that hold the same lengths change together."""
+
+    def __init__(self, bins: Counter, capacity: int):
+        self.bins, self.kinds = bins, sorted((b for b in bins if sum(b) < capacity), key=lambda b: (sum(b), b))
+        # What a bin can give back: one of its lengths, or nothing (0). It can take up to ``reach`` for that.
+        back = [(n, capacity - sum(b) + n, k) for k, b in enumerate(self.kinds) for n in {0, *b}]
+        self.size, self.reach, self.kind = np.array(sorted(back, key=lambda x: (x[1], -x[0], x[2])), np.int64).reshape(-1, 3).T
+        self.fresh = np.ones(len(self.kinds), bool)
+
+    def _partner(self, a: int, given: int) -> int | None:
+        """The entry that bins of kind ``a`` fill best by giving ``given`` for less; only bins at least as full count."""
+        low = int(np.searchsorted(self.reach, given))
+        for high in (low + 256, len(self.reach)):  # mostly one of the first will do
+            kind = self.kind[low:high]
+            good = (self.size[low:high] < given) & self.fresh[kind] & (kind >= a)
+            if self.bins[self.kinds[a]] < 2:
+                good &= kind != a
+            if good.any():
+                return low + int(good.argmax())
+        return None
+
+    def _exchange(self, a: int) -> bool:
+        """Move one or two pieces of the bins of kind ``a`` into fuller ones, for one piece or none."""
+        mine = self.kinds[a]
+        gifts = {sum(out): out for n in (2, 1) for out in combinations(mine, n)}
+        found = [(int(self.reach[at]) - given, given, at) for given in gifts if (at := self._partner(a, given)) is not None]
+        if not found:
+            return False
+        _, given, at = min(found)
+        b, back = int(self.kind[at]), int(self.size[at])
+        out, returned = Counter(gifts[given]), Counter([back] if back else [])
+        times = self.bins[mine] // 2 if a == b else min(self.bins[mine], self.bins[self.kinds[b]])
+        for old, less, more in ((mine, out, returned), (self.kinds[b], returned, out)):
+            self.bins[old] -= times
+            if changed := tuple(sorted((Counter(old) - less + more).elements())):
+                self.bins[changed] += times
+        self.fresh[[a, b]] = False
+        return True
+
+    def sweep(self) -> bool:
+        """Let every kind of bin, emptiest first, take part in one exchange at most; false if none was left."""
+        changed = [self._exchange(a) for a in range(len(self.kinds)) if self.fresh[a]]
+        return any(changed)
+
+
+def searched(bins: Counter, capacity: int, enough: int) -> Counter:
+    """Improve a packing by exchanges until ``enough`` bins are left or no exchange is.
+
+    A piece moves, or one or two pieces change places with one, from a bin to another that is at least as full and gets
+    fuller. Each such exchange raises the sum of squared fills, so the search ends.
+    """
+    while bins.total() > enough and Exchanges(bins, capacity).sweep():
+        bins = +bins
+    return +bins
 
 
 def _pack(capacity: int, step: int, open_below: float):
     def run(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        bins = Bins(pieces["length"].to_numpy(), capacity)
-        bins.search()
-        rows = [(i, (int(key[0]) << 32) + (step << 24 << 32) + b, f, n) for b, held in enumerate(bins.held) if held
-                for i, f, n in zip(held, np.cumsum([0, *(bins.lengths[i] for i in held)]).tolist(),
-                                   [capacity - bins.free[b]] * len(held), strict=False)]
+        lengths = pieces["length"].to_numpy()
+        bins = searched(best_fit(lengths.tolist(), capacity), capacity, fewest_bins(lengths, capacity))
+        waiting: dict[int, list[int]] = {}
+        for i, n in enumerate(lengths.tolist()):
+            waiting.setdefault(n, []).append(i)
+        rows = [(waiting[n].pop(), (int(key[0]) << 32) + (step << 24 << 32) + b, offset, sum(held))
+                for b, held in enumerate(bins.elements()) for n, offset in zip(held, accumulate(held, initial=0), strict=False)]
         at, names, offsets, fills = (np.array(x, np.int64) for x in zip(*rows, strict=True))
         packed = pieces.drop(columns="pack_group").iloc[at].assign(sequence_id=names, offset=offsets)
         return packed.assign(closed=fills >= open_below * capacity)

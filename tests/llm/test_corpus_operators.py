@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,10 +151,25 @@ def test_very_long_white_space_is_encoded(spark):
 
 
 def test_local_search_empties_a_bin():
-    bins = packing.Bins(np.array([6, 4, 4, 3, 3]), 10)
-    bins.held, bins.free = [[0, 3], [1, 2], [4]], [1, 2, 7]  # 9, 8 and 3 of 10, which two bins can hold
-    bins.search()
-    assert sorted(map(len, bins.held)) == [0, 2, 3] and min(bins.free) == 0
+    bins = Counter([(3, 6), (4, 4), (3,)])  # 9, 8 and 3 of 10, which two bins can hold
+    left = packing.searched(bins, 10, 2)
+    assert sorted(map(len, left.elements())) == [2, 3] and 10 in map(sum, left)
+
+
+def test_packing_search_leaves_no_exchange_untried():
+    def sequences(lengths, capacity):
+        start = packing.best_fit(lengths, capacity)
+        bins = packing.searched(start.copy(), capacity, packing.fewest_bins(np.array(lengths), capacity))
+        assert sorted(n for held in bins.elements() for n in held) == sorted(lengths)
+        assert all(sum(held) <= capacity for held in bins)
+        return start.total(), bins.total()
+
+    assert sequences([6, 4, 4, 3, 3], 10) == (2, 2)
+    # Whole bins are 1034 + 522 + 492 and 532 + 532 + 492 + 492; the search gets there for few and for many pieces alike.
+    for times, most in ((10, 16), (4000, 6010)):
+        start, left = sequences([1034, 532, 522, 492, 492] * times, 2048)
+        assert left <= most < start
+
 
 
 def test_token_counts_equal_the_library(docs, rows):
