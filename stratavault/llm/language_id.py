@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Families of languages by ISO 639-1 code; a language that isn't listed is a family of its own.
@@ -96,22 +96,22 @@ class Model:
 def train(labelled: DataFrame, most: int = 3000, families: dict[str, str] | None = None) -> Model:
     """Learn from ``text`` and ``lang`` of ``labelled``.
 
-    At most ``most`` rows are used in all, as many for each language; the choice follows a hash of the text. Rows without
-    a language or without text are left out. With no rows left, the model predicts ``und`` for every text.
+    At most ``most`` texts are used in all, as many for each language (one each if there are more languages than that);
+    the choice follows a hash of the text, and equal texts count once. Rows without a language or without text are left
+    out. With no rows left, the model predicts ``und`` for every text.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("h"), "text").where(
         "lang is not null and length(text) > 0")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    each = most // max(1, len(sizes))
-    picked = None
-    for lang, size in sorted(sizes.items()):
-        # A hash range that holds about a third more than needed, then the smallest hashes of it.
-        share = min(1.0, (1.3 * each + 30) / size)
-        part = (rows.where((F.col("lang") == lang) & (F.col("h") <= int(-2 ** 63 + share * (2 ** 64 - 1025))))
-                .select("lang", "text"))
-        picked = part if picked is None else picked.union(part)
-    if picked is None:  # no labelled text
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    if not sizes:
         return Model(np.zeros((0, BUCKETS), np.float32), np.array([], str), families or FAMILIES)
+    each = max(1, most // len(sizes))
+    # One scan takes a range of hashes that holds about a third more than needed, then the smallest hashes of it stay.
+    limits = {lang: int(-2 ** 63 + min(1.0, (1.3 * each + 30) / n) * (2 ** 64 - 1025)) for lang, n in sizes.items()}
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    picked = (rows.where(F.col("h") <= limit).dropDuplicates(["lang", "h"]).withColumn("place", place)
+              .where(F.col("place") <= each).select("lang", "text"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +143,8 @@ def predictor(spark: SparkSession, model: Model):
         for batch in texts:
             yield pd.DataFrame([shared.value.predict(t) for t in batch], columns=["lang_pred", "score"])
 
-    return predict
+    # Reading a whole text is costly: marked like this, Spark asks once per row even where the answer is used twice.
+    return predict.asNondeterministic()
 
 
 def identify(docs: DataFrame, most: int = 3000) -> DataFrame:
