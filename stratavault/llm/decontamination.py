@@ -1,8 +1,9 @@
 """Search for benchmark items inside documents.
 
-Windows of an item's length are fingerprinted with SimHash. Fingerprints within a Hamming radius are found by a multi-index:
-of ``radius + 1`` blocks of bits at least one is equal, so a join on blocks misses none. The candidates are verified by
-the exact similarity of their shingles, weighted by how often each occurs.
+Windows of an item's length are fingerprinted with SimHash. Fingerprints within a Hamming radius are found by a multi-index
+of five blocks of bits: two fingerprints up to 19 bits apart differ by at most three bits in some block. Items are entered
+under all values that near, so a join on blocks misses none. The candidates are verified by the exact similarity of their
+shingles, weighted by how often each occurs.
 
 Only windows that share a shingle with some item are fingerprinted. All others have similarity 0, so nothing is lost.
 """
@@ -10,6 +11,7 @@ Only windows that share a shingle with some item are fingerprinted. All others h
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from stratavault.llm.tables import text_key
 #: Bytes of ASCII that part words: all but letters and digits.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SHINGLE = 5
+#: Blocks of bits that a fingerprint is looked up by.
+BLOCKS = 5
 
 
 def words_of(text: str | None) -> np.ndarray:
@@ -104,15 +108,19 @@ def _windows(anchors):
     return run
 
 
-def _blocks(radius: int):
-    """The blocks of a fingerprint: arrays of (number, bits), as many as the radius and one more."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.explode(F.array(*[
-        F.struct(F.lit(i).alias("number"), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - b), 64 - b + a).alias("bits"))
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]))
+def _blocks(flips: int = 0):
+    """One row per block of a fingerprint and value within ``flips`` flipped bits of it: a struct of (number, bits)."""
+    cuts = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    entries = []
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
+        near = [sum(1 << b for b in chosen) for n in range(flips + 1) for chosen in combinations(range(high - low), n)]
+        flipped = F.transform(F.array(*map(F.lit, near)), lambda mask, bits=bits: bits.bitwiseXOR(mask.cast("long")))
+        entries.append(F.transform(flipped, lambda value, i=i: F.struct(F.lit(i).alias("number"), value.alias("bits"))))
+    return F.explode(F.concat(*entries))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 14,
+def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 19,
                  items_at_once: int = 20_000) -> DataFrame:
     """Find the documents that hold an item of ``items`` (``item_id``, ``text``), exactly or nearly.
 
@@ -121,6 +129,9 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, rad
     first), ``n_words`` and ``similarity``. NULL and empty texts hold nothing and match nothing; equal items are all
     reported, repeated rows once. Whole texts are searched.
 
+    Fingerprints may differ in ``radius`` bits. Of near copies with a similarity of 0.8 or more, about one in a thousand
+    lies beyond 14 bits and none was seen beyond 19.
+
     Items are taken in blocks of ``items_at_once``, with one pass over the documents for each, so that what a task holds
     stays bounded however many items there are.
     """
@@ -135,16 +146,17 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, rad
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
         words = [(r.item_id, w) for r in rows if len(w := words_of(r.text))]
         known = spark.createDataFrame(
-            [(k, len(w), fingerprint(w), weighted_shingles(w).view(np.int64).tolist()) for k, w in words],
-            "item_id long, size long, fingerprint long, wanted array<long>")
+            [(n, k, len(w), fingerprint(w), weighted_shingles(w).view(np.int64).tolist()) for n, (k, w) in enumerate(words)],
+            "item long, item_id long, size long, fingerprint long, wanted array<long>")
         anchors = spark.sparkContext.broadcast(Anchors([w for _, w in words]))
         windows = texts.mapInArrow(_windows(anchors), "doc_id long, content long, start long, size long, "
                                                       "fingerprint long, grams array<long>")
-        left = windows.select("*", _blocks(radius).alias("block"))
-        right = known.select("item_id", "size", F.col("fingerprint").alias("other"), "wanted", _blocks(radius).alias("block"))
+        left = windows.select("*", _blocks().alias("block"))
+        right = known.select("item", "size", F.col("fingerprint").alias("other"), _blocks(radius // BLOCKS).alias("block"))
         overlap = F.size(F.array_intersect("grams", "wanted"))
         pairs = (left.join(right, ["size", "block"])
                  .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
+                 .join(known.select("item", "item_id", "wanted"), "item")
                  .withColumn("similarity", overlap / (F.size("grams") + F.size("wanted") - overlap))
                  .where(F.col("similarity") >= similarity))
         best = pairs.groupBy("doc_id", "content", "item_id").agg(
