@@ -270,11 +270,12 @@ MART_KEYS = {
 }
 
 
-def build_marts(vault, sites: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
-    """All four marts over one vault (the shared active-works view is built once per mart plan)."""
-    return {
-        "mart_journal": mart_journal(vault, sites),
-        "mart_workload": mart_workload(vault, sites),
-        "mart_norm_workload": mart_norm_workload(vault, sites, rates),
-        "mart_downtime": mart_downtime(vault, sites),
+def build_marts(vault, sites: DataFrame, rates: DataFrame, names=tuple(MART_KEYS)) -> dict[str, DataFrame]:
+    """The marts ``names`` over one vault (the shared active-works view is built once per mart plan)."""
+    builders = {
+        "mart_journal": lambda: mart_journal(vault, sites),
+        "mart_workload": lambda: mart_workload(vault, sites),
+        "mart_norm_workload": lambda: mart_norm_workload(vault, sites, rates),
+        "mart_downtime": lambda: mart_downtime(vault, sites),
     }
+    return {name: builders[name]() for name in names}

@@ -192,29 +192,27 @@ def changed_works(spark: SparkSession, data_dir: str, since: dt.datetime = CHANG
 
 # -- marts and measures -------------------------------------------------------------------------------------------
 
-def mart_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journal mart: one row per valid journal at an active site."""
-    from stratavault.plans import marts
-    return marts.mart_journal(_vault(spark, data_dir, ("journal_feed",)), _lookups(spark, data_dir)[0])
-
-
-def mart_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workload mart: hours per work and unit with context and the normed-type flag."""
-    from stratavault.plans import marts
-    return marts.mart_workload(_vault(spark, data_dir, _MART_FEEDS), _lookups(spark, data_dir)[0])
-
-
-def mart_norm_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Norm against actual labour per work and resource with rates and measures."""
-    from stratavault.plans import marts
-    sites, rates = _lookups(spark, data_dir)
-    return marts.mart_norm_workload(_vault(spark, data_dir, ("journal_feed", "work_feed", "norm_feed")), sites, rates)
+def _mart_query(name: str, feeds: tuple[str, ...], purpose: str):
+    def run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+        from stratavault.plans.runs import read_vault, store_mart
+        configure(spark)
+        store = TableStore(spark, location or new_work_dir(spark, "marts"))
+        vault = read_vault(store, MAPPING)
+        return store_mart(spark, store, name, vault if vault.runs else _vault(spark, data_dir, feeds), *_lookups(spark, data_dir))
+    run.__name__ = name
+    run.__doc__ = f"""{purpose}
+
+    The mart is written to the warehouse at ``location``, from the vault stored there, and its repeated keys beside it.
+    Without a stored vault it is built from the landing tables, and without a location written to a fresh folder.
+    """
+    return run
 
 
-def mart_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Worked, idle and norm hours per site, resource, day and shift."""
-    from stratavault.plans import marts
-    return marts.mart_downtime(_vault(spark, data_dir, _MART_FEEDS), _lookups(spark, data_dir)[0])
+mart_journal = _mart_query("mart_journal", ("journal_feed",), "Journal mart: one row per valid journal at an active site.")
+mart_workload = _mart_query("mart_workload", _MART_FEEDS, "Workload mart: hours per work and unit with context and the normed-type flag.")
+mart_norm_workload = _mart_query("mart_norm_workload", ("journal_feed", "work_feed", "norm_feed"),
+                                 "Norm against actual labour per work and resource with rates and measures.")
+mart_downtime = _mart_query("mart_downtime", _MART_FEEDS, "Worked, idle and norm hours per site, resource, day and shift.")
 
 
 def _norm_measure(fn_name: str):
@@ -320,12 +318,20 @@ def reconcile_sum_work_volume(spark: SparkSession, data_dir: str, tolerance: flo
     return reconcile_sum(staged["work_feed"], sat, "hk_work", "hdiff_work", "volume", tolerance)
 
 
-def freshness_report(spark: SparkSession, data_dir: str, checked_at=None) -> DataFrame:
-    """Per mart: greatest loaded_at, row count and the check time; published as the view ``freshness_report``."""
+def freshness_report(spark: SparkSession, data_dir: str, checked_at=None, location: str | None = None) -> DataFrame:
+    """Per mart stored at ``location``: greatest loaded_at, row count and the check time; published as a view of this name.
+
+    Marts that are not stored there yet are built and written first.
+    """
     from stratavault.operators.quality import freshness
-    from stratavault.plans import marts
-    sites, rates = _lookups(spark, data_dir)
-    report = freshness(marts.build_marts(_vault(spark, data_dir, _MART_FEEDS), sites, rates), checked_at)
+    from stratavault.plans.marts import MART_KEYS
+    configure(spark)
+    store = TableStore(spark, location or new_work_dir(spark, "marts"))
+    builders = {"mart_journal": mart_journal, "mart_workload": mart_workload, "mart_norm_workload": mart_norm_workload,
+                "mart_downtime": mart_downtime}
+    stored = {name: store.read_version(name) for name in MART_KEYS}
+    report = freshness({name: builders[name](spark, data_dir, store.root) if mart is None else mart for name, mart in stored.items()},
+                       checked_at)
     report.createOrReplaceTempView("freshness_report")
     return report.select("model_name", "last_updated_at", "row_count", "checked_at")
 

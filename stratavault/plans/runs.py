@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratavault.functions.hashing import DEFAULT, HashConfig
+from stratavault.operators.merge import sync_columns
 from stratavault.operators.quality import freshness
 from stratavault.operators.satellites import high_water_mark
 from stratavault.plans.mapping import Mapping, TableSpec
@@ -144,26 +146,33 @@ def check_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise DuplicateKeys(f"{what}: key {keys} repeated, e.g. {dup[0].asDict()}")
 
 
-def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], store: TableStore, checked_at=None,
-                  strict_keys: bool = False) -> DataFrame:
-    """Write each mart as a new version, then publish the freshness view over them.
+def write_mart(store: TableStore, name: str, rows: DataFrame, strict_keys: bool = False) -> DataFrame:
+    """Write a mart as a new version and return it as stored.
 
-    Repeated keys are written beside each mart (``<mart>_repeated_keys``) for follow-up. With ``strict_keys`` a repeated key
-    fails the job before the mart is written.
-    A work linked to two valid journals repeats its keys in the work-keyed marts.
+    Keys that repeat are written beside it (``<mart>_repeated_keys``) for follow-up: a work linked to two valid journals
+    repeats its keys in the work-keyed marts. With ``strict_keys`` a repeated key fails the job before anything is written.
     """
-    written = {}
-    for name, df in marts.items():
-        if strict_keys:
-            check_unique(df, MART_KEYS[name], name)
-        written[name] = store.write_version(name, df, MART_PARTITION.get(name))
-        store.write_version(f"{name}_repeated_keys", repeated_keys(written[name], MART_KEYS[name]))
-        written[name].createOrReplaceTempView(name)
-    report = freshness(written, checked_at)
+    if strict_keys:
+        check_unique(rows, MART_KEYS[name], name)
+    written = store.write_version(name, rows, MART_PARTITION.get(name))
+    store.write_version(f"{name}_repeated_keys", repeated_keys(written, MART_KEYS[name]))
+    written.createOrReplaceTempView(name)
+    return written
+
+
+def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], store: TableStore, checked_at=None,
+                  strict_keys: bool = False) -> DataFrame:
+    """Write each mart as a new version, then publish the freshness view over them."""
+    report = freshness({name: write_mart(store, name, df, strict_keys) for name, df in marts.items()}, checked_at)
     report.createOrReplaceTempView("freshness_report")
     return report
 
 
+def follow_schema(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
+    """Rewrite a stored mart with the columns of ``schema``; new columns are NULL until the mart is refreshed or rebuilt."""
+    return store.write_version(name, sync_columns(store.read_version(name), schema), MART_PARTITION.get(name))
+
+
 def build_and_publish_marts(spark: SparkSession, vault: Vault, sites: DataFrame, rates: DataFrame,
                             store: TableStore, checked_at=None, strict_keys: bool = False) -> DataFrame:
     report = publish_marts(spark, build_marts(vault, sites, rates), store, checked_at, strict_keys)
@@ -181,6 +190,14 @@ def _inputs(vault: Vault | None, lookups: dict[str, DataFrame]) -> set[tuple[str
             | {(name, "-".join(map(str, lookup_fingerprint(df)))) for name, df in lookups.items()})
 
 
+def store_mart(spark: SparkSession, store: TableStore, name: str, vault: Vault, sites: DataFrame, rates: DataFrame) -> DataFrame:
+    """Build one mart and write it; built from a stored vault, it can be refreshed from there later."""
+    written = write_mart(store, name, build_marts(vault, sites, rates, (name,))[name])
+    if vault.runs:
+        save_inputs(spark, store, name, _inputs(vault, {"sites": sites, "norm_rates": rates}))
+    return written
+
+
 def save_inputs(spark: SparkSession, store: TableStore, mart: str, inputs: set[tuple[str, str]]) -> None:
     """Remember what ``mart`` was built from, so that its next refresh finds what is new in each input."""
     store.write_version(f"{mart}_inputs", spark.createDataFrame(sorted(inputs), "input string, version string").coalesce(1))
