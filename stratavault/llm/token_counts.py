@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 from stratavault.llm.tables import saved
 
@@ -64,6 +65,7 @@ def _distinct(tokenizer: str):
 def _pieces(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Tokenizer.from_file(tokenizer)
+        vocabulary.normalizer = Sequence([])  # pre-tokens are normal already; doing it twice may reorder accents
         for batch in batches:
             cut = vocabulary.encode_batch_fast(batch.column("token").to_pylist(), add_special_tokens=False)
             yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("n"), pa.array(map(len, cut), pa.int64())],
