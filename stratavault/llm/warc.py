@@ -90,15 +90,26 @@ def frames(source: BinaryIO, chunk: int = 1 << 18) -> Iterator[bytes]:
         yield out.getvalue()
 
 
-def _headers(lines: list[bytes]) -> dict[str, str]:
-    parted = [line.decode().partition(":") for line in lines]
-    if not all(colon for _, colon, _ in parted):
+def _headers(lines: list[bytes], strict: bool = True) -> dict[str, str]:
+    parted = [line.decode("utf-8", "replace").partition(":") for line in lines]
+    if strict and not all(colon for _, colon, _ in parted):
         raise ValueError("a header line has no colon")
     return {name.strip().lower(): value.strip() for name, _, value in parted}
 
 
+def _page(record_id: str | None) -> int | None:
+    """The page number in a record id that this module wrote; None for ids of other writers."""
+    number = (record_id or "").removeprefix("urn:page:")
+    return int(number) if number != record_id and number else None
+
+
 def parsed(data: bytes) -> dict:
-    """Fields of one record. Wrong versions, missing headers, lengths or digests that don't agree raise ValueError."""
+    """Fields of one record. Wrong versions, missing headers, lengths or digests that don't agree raise ValueError.
+
+    The payload of an HTTP response or request is its body, that of any other record (``warcinfo``, ``metadata``,
+    ``resource``) the whole block. A SHA-1 digest in base 32 is compared with the payload unless the record is truncated or
+    its body was sent in chunks; without one, the digest is computed.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
     headers = _headers(lines)
@@ -106,18 +117,30 @@ def parsed(data: bytes) -> dict:
         raise ValueError(f"not a WARC record: {version[:20]!r}")
     if missing := {"warc-type", "warc-record-id", "warc-date", "content-length"} - headers.keys():
         raise ValueError(f"missing headers: {sorted(missing)}")
-    length = int(headers["content-length"])
+    length, kind = int(headers["content-length"]), headers["warc-type"]
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"{headers['warc-record-id']}: the block has not {length} bytes")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(_headers(http.split(b"\r\n")[1:])["content-length"])
-    digest, revisit = headers["warc-payload-digest"].removeprefix("sha1:"), headers["warc-type"] == "revisit"
-    if not revisit and (len(payload) != size or payload_digest(payload) != digest):
-        raise ValueError(f"{headers['warc-record-id']}: the payload doesn't agree with its length or digest")
-    number = lambda name: int(x) if (x := headers.get(name, "").strip("<>").removeprefix("urn:page:")) else None
-    return {"page_id": number("warc-record-id"), "url": headers.get("warc-target-uri"), "payload_bytes": size,
-            "payload_digest": digest, "record_type": headers["warc-type"], "refers_to": number("warc-refers-to"),
-            "payload": None if revisit else payload}
+    payload, http = rest[:length], {}
+    if headers.get("content-type", "").replace(" ", "").lower().startswith("application/http"):
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(top.split(b"\r\n")[1:], strict=False)
+    size, digest = len(payload), headers.get("warc-payload-digest", "").removeprefix("sha1:")
+    if kind == "revisit":
+        told = http.get("content-length", "")
+        size, payload = int(told) if told.isdecimal() else None, None
+    elif len(digest) != 32 or "warc-truncated" in headers or "transfer-encoding" in http:
+        digest = payload_digest(payload)
+    elif payload_digest(payload) != digest:
+        raise ValueError(f"{headers['warc-record-id']}: the payload doesn't agree with its digest")
+    record_id, refers_to = (headers[n].strip("<>") if n in headers else None for n in ("warc-record-id", "warc-refers-to"))
+    return {"page_id": _page(record_id), "url": headers.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest or None,
+            "record_type": kind, "refers_to": _page(refers_to), "record_id": record_id, "refers_to_record": refers_to, "payload": payload}
+
+
+def _storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a URI; Spark's names for S3 are ``s3a`` and ``s3n``."""
+    scheme, colon, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else uri)
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_bytes: int = 1 << 28) -> DataFrame:
@@ -138,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
     linked = rows.join(stored, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _storage(folder)
         out = writer = name = None
         written = 0
         for batch in batches:
@@ -147,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
                 if not out:
                     store.create_dir(root, recursive=True)
                     name = f"pages-{uuid.uuid4().hex}.warc.zst"
-                    out, written = store.open_output_stream(f"{root}/{name}"), 0
+                    out, written = store.open_output_stream(f"{root}/{name}", compression=None), 0
                     writer = Writer(out, records)
                 for data in records:
                     writer.write(data)
@@ -166,16 +189,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
 def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives in column ``path``; each archive is read by one task, record by record.
 
-    Columns: page_id, url, payload_bytes, payload_digest, record_type, refers_to and, if wanted, payload.
+    Columns: page_id, url, payload_bytes, payload_digest, record_type, refers_to, record_id, refers_to_record and, if wanted,
+    payload. Archives of other writers can be read too; their records have ids as text only, so page_id and refers_to are NULL.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
-                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
+                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                        ("record_id", pa.string()), ("refers_to_record", pa.string())]
                        + [("payload", pa.binary())] * payloads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
-            store, name = fs.FileSystem.from_uri(path)
-            with store.open_input_stream(name) as source:
+            store, name = _storage(path)
+            with store.open_input_stream(name, compression=None) as source:
                 rows, held = [], 0
                 for data in frames(source):
                     rows.append(parsed(data))
@@ -185,7 +210,8 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    columns = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+               "record_id string, refers_to_record string")
     return paths.repartition(max(1, paths.count())).mapInArrow(run, columns + ", payload binary" * payloads)
 
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -27,7 +28,8 @@ def prose(seed: int, n: int) -> str:
 def rows():
     """Documents with NULLs, repeated rows, near copies, a long text and columns named like the operators' own."""
     texts = [prose(1, 80), prose(1, 80), prose(1, 80) + " extra", prose(2, 90), prose(3, 5000), "", None, "  \n\t ", "one",
-             "one two", prose(2, 90) + " and more", "Under the MIT License.\nMIT license, CC BY 4.0", "İ K ÉTÉ Σας ſ <|endoftext|> x"]
+             "one two", prose(2, 90) + " and more", "Under the MIT License.\nMIT license, CC BY 4.0", "İ K ÉTÉ Σας ſ <|endoftext|> x",
+             "İ\u0323 i\u0323\u0307 \u1e0a\u0323"]
     made = [(i, t, "en", f"site{i % 3}", "x", 1) for i, t in enumerate(texts)]
     return [*made, made[3], (None, "no id", None, None, None, None)]
 
@@ -226,7 +228,10 @@ def test_shards_are_contiguous_and_even(docs, rows):
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(i, f"http://a/{i}", f"<p>{prose(i % 7, 30)}</p>" if i % 5 else None) for i in range(60)] + [(None, None, "alone")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    got = warc.read_archives(warc.write_archives(df, str(tmp_path / "archives"))).collect()
+    archives = warc.write_archives(df, f"file://{tmp_path}/archives")
+    with open(archives.first()["path"].removeprefix("file://"), "rb") as file:
+        assert next(warc.frames(file)).startswith(b"WARC/1.1")  # the file is an archive as it is, in no further compression
+    got = warc.read_archives(archives).collect()
     first = {}
     for i, _, html in pages:
         first.setdefault(html or "", i)
@@ -238,6 +243,33 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert r.payload == (html.encode() if r.record_type == "response" else None)
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up in the form that crawlers write.
+    def made(kind, record_id, content_type, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", "WARC-Date: 2024-05-01T00:00:00Z", *more,
+                f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http, body = b"HTTP/1.1 200 OK\r\nServer: x\r\nodd line\r\n\r\n", "<p>été</p>".encode()
+    digest = f"WARC-Payload-Digest: sha1:{warc.payload_digest(body)}"
+    records = [made("warcinfo", "urn:uuid:1", "application/warc-fields", b"software: crawler\r\n"),
+               made("response", "urn:uuid:2", "application/http; msgtype=response", http + body, digest, "WARC-Target-URI: http://a/"),
+               made("response", "urn:uuid:3", "application/http;msgtype=response", http + body),
+               made("revisit", "urn:uuid:4", "application/http; msgtype=response", http, digest, "WARC-Refers-To: <urn:uuid:2>")]
+    with open(tmp_path / "crawl.warc.zst", "wb") as out:
+        writer = warc.Writer(out, [])
+        for data in records:
+            writer.write(data)
+    got = {r.record_id: r for r in warc.read_archives(spark.createDataFrame([(f"file://{tmp_path}/crawl.warc.zst",)], "path string")).collect()}
+    assert [got[f"urn:uuid:{i}"].record_type for i in (1, 2, 3, 4)] == ["warcinfo", "response", "response", "revisit"]
+    assert got["urn:uuid:1"].payload == b"software: crawler\r\n" and got["urn:uuid:2"].url == "http://a/"
+    assert got["urn:uuid:2"].payload == got["urn:uuid:3"].payload == body
+    assert {got[f"urn:uuid:{i}"].payload_digest for i in (2, 3, 4)} == {warc.payload_digest(body)}
+    assert (got["urn:uuid:4"].refers_to_record, got["urn:uuid:4"].payload_bytes, got["urn:uuid:4"].page_id) == ("urn:uuid:2", None, None)
+    with pytest.raises(ValueError, match="digest"):
+        warc.parsed(made("response", "urn:uuid:5", "application/http", http + b"other", digest))
+
+
 def test_damaged_archives_are_refused():
     out = io.BytesIO()
     warc.Writer(out, []).write(warc.record(1, "u", b"payload"))
@@ -255,3 +287,89 @@ def test_languages_of_held_out_documents(spark):
     got = {r.doc_id: r for r in language_id.identify(docs).collect()}
     assert all(got[i].lang_pred == k for i, _, k in made)
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[901].score == 0
+
+
+def words_by_hand(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def test_quality_measures_equal_counting_by_hand(spark):
+    texts = [None, "", " \n ", "a b\n\na b\n a b\n#x | <y>", prose(1, 30) + "\n" + prose(1, 30), "x " * 40, "été 日本 \u00a0 z\r\nété", prose(2, 3000)]
+    rows = [(i, t, "en", 7) for i, t in enumerate(texts)] + [(None, texts[3], None, 7), (3, texts[3], "en", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int").repartition(3)
+
+    def by_hand(text):
+        words, lines = words_by_hand(text), [x for x in (text or "").split("\n") if words_by_hand(x)]
+        starts = range(len(words) - 7)
+        often = Counter(tuple(words[k:k + 8]) for k in starts)
+        covered = {k + j for k in starts if often[tuple(words[k:k + 8])] > 1 for j in range(8)}
+        return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(covered),
+                len(words) < 20 or 100 * len(covered) > 30 * len(words))
+
+    got = quality_rules.judged(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+    assert (sorted(str((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)) for r in got)
+            == sorted(str((i, *by_hand(t))) for i, t, *_ in rows))
+
+
+def test_license_phrases_equal_searching_all_words(spark):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    mix = "gnu general public license apache cc by mit License, the MIT".split()
+    texts = [" ".join(np.random.default_rng(i).choice(mix, i)) for i in range(60)] + ["the GNU General-Public\nLICENSE", "cc\u00e9 by cc by"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
+    for r in license_scan.scan_licenses(docs).collect():
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(k, label) for phrase, label in phrases.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+        assert {x for _, x in places} <= {*r.labels.split(",")}
+
+
+def test_shard_sizes_and_checksums(docs, rows):
+    got = sharding.sharded(docs, 4).collect()
+    want = [(str(i), len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t, *_ in rows]
+    assert sorted((str(r.doc_id), r.size, r.text_crc32) for r in got) == sorted(want)
+    sizes = Counter()
+    for r in got:
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) <= sum(sizes.values()) / 4 + max(r.size for r in got)
+
+
+def test_boilerplate_equals_counting_sites_by_hand(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, "\n".join(f"line {k}" for k in rng.integers(0, 30, 6)), f"site{i % 9}") for i in range(80)] + [(90, "", "site1"), (91, None, None)]
+    sites, first = {}, {}
+    for i, text, site in rows:
+        for line in filter(str.strip, (text or "").split("\n")):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, i)
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, line int").repartition(4)
+    got = {r.doc_id: r for r in line_dedup.without_boilerplate(docs, min_sites=8).collect()}
+    assert len(got) == len(rows) and any(r.n_removed for r in got.values())
+    for i, text, _ in rows:
+        kept = [x for x in (text or "").split("\n") if not x.strip() or len(sites[x]) < 8 or first[x] == i]
+        assert got[i].text == (None if text is None else "\n".join(kept)), i
+
+
+def test_leaks_equal_comparing_all_windows(spark):
+    # Items of 30 words; copies with changed words at their end, from nearly equal to far apart.
+    items = {i: prose(700 + i, 30).split() for i in range(12)}
+    docs = {100 + 10 * i + n: [*prose(800 + i, 20).split(), *items[i][:30 - n], *["changed"] * n] for i in items for n in range(8)}
+
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    want = set()
+    for d, words in docs.items():
+        for i, item in items.items():
+            own = shingles(item)
+            for k in range(len(words) - 29):
+                window = shingles(words[k:k + 30])
+                if (own & window).total() >= 0.8 * (own | window).total():
+                    want.add((d, i))
+    found = decontamination.contaminated(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert {(100 + 10 * i, i) for i in items} <= want <= got
