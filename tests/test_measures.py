@@ -103,3 +103,11 @@ def test_unit_idle_edges(spark):
                                  "bk_equipment string, day date, shift int, hours decimal(20,6)")
     got = {(r.bk_equipment, r.shift): (r.unit_hours, r.idle_hours) for r in unit_idle(rows).collect()}
     assert got == {("u1", 1): (D(7), D(3)), ("u2", 1): (D(12), D(0)), ("u3", None): (None, D(0))}
+
+
+def test_shared_rows_are_stored_by_column(spark):
+    from stratavault.operators.measures import shared
+    made = shared(spark.createDataFrame([("a", 1), (None, 2)], "name string, n int"))
+    assert all(f.endswith(".parquet") for f in made.inputFiles()) and made.inputFiles()
+    assert sorted(r["n"] for r in made.where("name is null or name = 'a'").collect()) == [1, 2]
+    assert made.select("n")._jdf.queryExecution().executedPlan().toString().count("name") == 0
