@@ -9,6 +9,9 @@ from stratavault.operators import ordered
 from stratavault.operators.blocks import load_msat
 from stratavault.operators.effectivity import load_esat
 from stratavault.operators.satellites import load_sat
+from stratavault.plans.vault import load_table, stage
+from stratavault.plans.worksite import worksite_mapping
+from stratavault.sources.landing import schema_of
 
 LOADERS = {
     "sat": lambda stage, stored=None: load_sat(stage, "hk", "hd", ["a"], stored),
@@ -48,3 +51,15 @@ def test_large_keys_get_the_same_rows(spark, monkeypatch, kind):
 def test_first_load_shuffles_rows_once(spark, kind):
     plan = LOADERS[kind](staged(spark, 1, 9, 1))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_hashes_are_shuffled_as_bytes(spark):
+    fields = schema_of("work_feed").fieldNames()
+    row = {"id": 1, "loadts": dt.datetime(2025, 1, 1), "journal_id": "j", "work_id": "w", "is_deleted": False}
+    feed = spark.createDataFrame([tuple(row.get(f) for f in fields)], schema_of("work_feed"))
+    mapping = worksite_mapping()
+    staged_feed = stage(feed, mapping.stages["work_feed"])
+    spec = mapping.tables["sat_work"]
+    out = load_table(spec, {"work_feed": staged_feed})
+    assert "unhex" in out._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert out.select("hk_work", "hdiff_work").collect() == staged_feed.select("hk_work", "hdiff_work").collect()
