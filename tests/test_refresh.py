@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stratavault.operators.merge import replace_scope
 from stratavault.plans.refresh import lookup_fingerprint
-from stratavault.plans.runs import build_and_publish_marts, load_vault, read_vault, refresh_marts, stage_once
+from stratavault.plans.runs import build_and_publish_marts, load_vault, new_history, read_vault, refresh_marts
 from stratavault.plans.vault import stage_all
 from stratavault.plans.worksite import worksite_mapping
 from stratavault.session import new_work_dir
-from stratavault.sources.tables import TableStore, temporary_store
+from stratavault.sources.tables import TableStore
 
 
 def test_lookup_fingerprint_ignores_row_order(spark):
@@ -155,12 +155,21 @@ def test_second_run_stages_no_loaded_history_but_takes_late_keys(spark):
     load_vault(spark, {"work_feed": first}, mapping, store, "r1")
 
     specs = mapping.tables_of(None, ["work_feed"])
-    with temporary_store(spark, store.root) as stage_store:
-        keys, history = stage_once(stage_all({"work_feed": both}, mapping), specs,
-                                   {s.name: store.read_others(s.name, "r2") for s in specs}, stage_store, "r2")
-        assert [r.bk_work for r in history["work_feed"].collect()] == ["w3"]
-        assert sorted(r.bk_work for r in keys["work_feed"].collect()) == ["late", "w1", "w3"]
+    keys = stage_all({"work_feed": both}, mapping)
+    history = new_history(keys, specs, {s.name: store.read_others(s.name, "r2") for s in specs})
+    assert [r.bk_work for r in history["work_feed"].collect()] == ["w3"]
+    assert sorted(r.bk_work for r in keys["work_feed"].collect()) == ["late", "w1", "w3"]
     for run, counts in (("r2", (2, 2, 1, 2)), ("r3", (0, 0, 0, 0))):
         got = {r.table_name: r.appended for r in load_vault(spark, {"work_feed": both}, mapping, store, run).collect()}
         assert got == dict(zip(("hub_work", "link_journal_work", "sat_work", "esat_journal_work"), counts))
     assert not [name for name in os.listdir(store.root.removeprefix("file:")) if name.startswith("stage")]
+
+
+def test_a_load_writes_only_vault_tables(spark, monkeypatch):
+    work = dict(recsource="docs", journal_id="j1", is_deleted=False, loadts=dt.datetime(2025, 5, 2), work_id="w1")
+    mapping, store = worksite_mapping(), TableStore(spark, new_work_dir(spark, "written-test"))
+    written, write = [], TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda self, name, *args, **kw: written.append(self.path(name)) or write(self, name, *args, **kw))
+    load_vault(spark, {"work_feed": _feed(spark, "work_feed", [dict(work, id=1)])}, mapping, store, "r1")
+    tables = ("quarantine", "hub_work", "link_journal_work", "sat_work", "esat_journal_work")
+    assert sorted(written) == sorted(store.path(t) for t in tables)
