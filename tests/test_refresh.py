@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from stratavault.operators.merge import replace_scope
+from stratavault.plans import business, marts, refresh
 from stratavault.plans.refresh import lookup_fingerprint
 from stratavault.plans.runs import build_and_publish_marts, load_vault, new_history, read_vault, refresh_marts
 from stratavault.plans.vault import stage_all
@@ -173,3 +174,19 @@ def test_a_load_writes_only_vault_tables(spark, monkeypatch):
     load_vault(spark, {"work_feed": _feed(spark, "work_feed", [dict(work, id=1)])}, mapping, store, "r1")
     tables = ("quarantine", "hub_work", "link_journal_work", "sat_work", "esat_journal_work")
     assert sorted(written) == sorted(store.path(t) for t in tables)
+
+
+def test_workload_refresh_derives_the_active_works_once(spark, monkeypatch):
+    mapping, store, later, sites, rates = _warehouse(spark)
+    load_vault(spark, later, mapping, store, "r2")
+    vault, derived, active_works = read_vault(store, mapping), [], business.active_works
+
+    def counted(given, *args, **kw):
+        derived.append(given is vault)
+        return active_works(given, *args, **kw)
+
+    for module in (marts, refresh):
+        monkeypatch.setattr(module, "active_works", counted)
+    got = refresh_marts(spark, store, vault, sites, rates, ["mart_workload"])
+    assert [int(r.hours) for r in got["mart_workload"].collect()] == [5]
+    assert derived.count(True) == 1
