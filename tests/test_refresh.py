@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -190,3 +191,17 @@ def test_workload_refresh_derives_the_active_works_once(spark, monkeypatch):
     got = refresh_marts(spark, store, vault, sites, rates, ["mart_workload"])
     assert [int(r.hours) for r in got["mart_workload"].collect()] == [5]
     assert derived.count(True) == 1
+
+
+def test_marts_are_refreshed_side_by_side(spark, monkeypatch):
+    mapping, store, later, sites, rates = _warehouse(spark)
+    load_vault(spark, later, mapping, store, "r2")
+    both, refresh_one = threading.Barrier(2, timeout=60), refresh.refresh_mart
+
+    def met(*args, **kw):
+        both.wait()    # fails when the other mart has not begun in time
+        return refresh_one(*args, **kw)
+
+    monkeypatch.setattr(refresh, "refresh_mart", met)
+    got = refresh_marts(spark, store, read_vault(store, mapping), sites, rates, ["mart_workload", "mart_norm_workload"])
+    assert [got[name].count() for name in ("mart_workload", "mart_norm_workload")] == [1, 0]
