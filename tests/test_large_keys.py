@@ -9,7 +9,7 @@ from stratavault.operators import ordered
 from stratavault.operators.blocks import load_msat
 from stratavault.operators.effectivity import load_esat
 from stratavault.operators.satellites import load_sat
-from stratavault.plans.vault import load_table, stage
+from stratavault.plans.vault import Vault, load_table, stage
 from stratavault.plans.worksite import worksite_mapping
 from stratavault.sources.landing import schema_of
 
@@ -53,6 +53,21 @@ def test_first_load_shuffles_rows_once(spark, kind):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_views_shuffle_only_attributes_they_read(spark):
+    fields, mapping = schema_of("equipment_feed").fieldNames(), worksite_mapping()
+    row = {"loadts": dt.datetime(2025, 1, 1), "recsource": "s", "work_id": "w", "equipment_id": "e"}
+    # made up: deliveries of one version that differ only in what hashdiffs ignore
+    notes = [("n", "p "), ("n ", "p"), (" n", "p  "), ("n", "p")]
+    rows = [row | {"note": n, "plate": p} for n, p in notes]
+    rows += [row | {"work_id": "v", "note": n, "plate": p} for n, p in ((None, "p "), ("N\\A", "p"))]
+    feed = spark.createDataFrame([tuple((r | {"id": i}).get(f) for f in fields) for i, r in enumerate(rows)], schema_of("equipment_feed"))
+    vault = Vault.from_feeds({"equipment_feed": feed}, mapping)
+    narrow = vault.reading("sat_equipment", ["plate"])
+    assert "note" not in narrow.columns
+    whole = vault["sat_equipment"].select(*narrow.columns)
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_hashes_are_shuffled_as_bytes(spark):
     fields = schema_of("work_feed").fieldNames()
     row = {"id": 1, "loadts": dt.datetime(2025, 1, 1), "journal_id": "j", "work_id": "w", "is_deleted": False}
