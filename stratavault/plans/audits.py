@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavault.functions.hashing import DEFAULT, HashConfig, attribute_text
-from stratavault.operators.ordered import load_bucket, neighbour
+from stratavault.operators.ordered import load_bucket, neighbour, neighbour_in_task, split_large_keys
 from stratavault.plans.business import active_equipment, current_valid_journals, current_valid_works
 from stratavault.plans.mapping import Mapping
 from stratavault.plans.marts import active_sites
@@ -20,7 +20,11 @@ def attribute_changes(sat: DataFrame, name: str, key: str, hdiff: str, attrs: tu
     types = {f.name: f.dataType for f in sat.schema.fields}
     rows = sat.select(F.col(key).alias("hk"), "loadts", F.col(hdiff).alias("hdiff"), F.struct("loadts", hdiff).alias("version"),
                       F.array(*(attribute_text(F.col(a), types[a], config) for a in attrs)).alias("texts"))
-    rows = neighbour(rows, ["hk"], "version", ["texts"], load_bucket("loadts", "hour")).where(F.col("prev_texts").isNotNull())
+    rows, large = split_large_keys(rows, "hk")
+    rows = neighbour_in_task(rows, "hk", "version", ["texts"])
+    if large is not None:
+        rows = rows.unionByName(neighbour(large, ["hk"], "version", ["texts"], load_bucket("loadts", "hour")))
+    rows = rows.where(F.col("prev_texts").isNotNull())
     changes = F.arrays_zip(F.array(*map(F.lit, attrs)).alias("attribute"), F.col("prev_texts").alias("old_value"),
                            F.col("texts").alias("new_value"))
     return (rows.select(F.lit(name).alias("satellite"), "hk", "loadts", "hdiff", F.inline(changes).alias(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratavault.operators.effectivity import without_superseded
-from stratavault.operators.ordered import load_bucket, neighbour
+from stratavault.operators.ordered import load_bucket, neighbour, neighbour_in_task, split_large_keys
 from stratavault.plans.business import valid_journal, valid_work
 from stratavault.plans.marts import with_site
 
@@ -24,8 +24,14 @@ def validity(sat: DataFrame, key: str, hdiff: str, columns: tuple[str, ...] = ()
 
     Of versions with one load time the one with the greatest hashdiff counts, as in the current state.
     """
-    one = sat.groupBy(key, "loadts").agg(F.max(F.struct(hdiff, *columns)).alias("__v"))
-    one = neighbour(one, [key], "loadts", [], load_bucket("loadts"), direction="next", prefix="next_")
+    def one_per_load(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "loadts").agg(F.max(F.struct(hdiff, *columns)).alias("__v"))
+
+    rows, large = split_large_keys(sat.select(key, "loadts", hdiff, *columns), key)
+    # one shuffle by key serves both steps
+    one = neighbour_in_task(one_per_load(rows.repartition(key)), key, "loadts", [], direction="next", prefix="next_")
+    if large is not None:
+        one = one.unionByName(neighbour(one_per_load(large), [key], "loadts", [], load_bucket("loadts"), direction="next", prefix="next_"))
     return one.select(key, *(F.col(f"__v.{c}").alias(c) for c in columns), F.col("loadts").alias("since"), F.col("next_loadts").alias("until"))
 
 

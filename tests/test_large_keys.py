@@ -9,6 +9,8 @@ from stratavault.operators import ordered
 from stratavault.operators.blocks import load_msat
 from stratavault.operators.effectivity import load_esat
 from stratavault.operators.satellites import load_sat
+from stratavault.plans.audits import attribute_changes
+from stratavault.plans.history import validity
 from stratavault.plans.vault import Vault, load_table, stage
 from stratavault.plans.worksite import worksite_mapping
 from stratavault.sources.landing import schema_of
@@ -53,6 +55,22 @@ def test_first_load_shuffles_rows_once(spark, kind):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+HISTORIES = {
+    "changes": lambda sat: attribute_changes(sat, "s", "hk", "hd", ("a", "recsource")),
+    "validity": lambda sat: validity(sat, "hk", "hd", ("a",)),
+}
+
+
+@pytest.mark.parametrize("kind", HISTORIES)
+def test_rows_meet_their_neighbours_in_one_shuffle(spark, monkeypatch, kind):
+    sat = load_sat(staged(spark, 1, 20, 3), "hk", "hd", ["a"])
+    found = HISTORIES[kind](sat if kind == "changes" else sat.localCheckpoint())
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    ordinary = sorted(map(str, found.collect()))
+    monkeypatch.setattr(ordered, "LARGE_KEY", 0)
+    assert ordinary and sorted(map(str, HISTORIES[kind](sat).collect())) == ordinary
+
+
 def test_views_shuffle_only_attributes_they_read(spark):
     fields, mapping = schema_of("equipment_feed").fieldNames(), worksite_mapping()
     row = {"loadts": dt.datetime(2025, 1, 1), "recsource": "s", "work_id": "w", "equipment_id": "e"}
